@@ -449,3 +449,16 @@ BY_JOB = {
     "quality_report": QUALITY_STAGE_COUNTS,
     "quality_report_six_tables": SIX_TABLE_STAGE_COUNTS,
 }
+
+
+def shape_counts_sql(table: str) -> str:
+    """SQL for one row of ``table``'s rows, columns, missing cells and duplicate rows."""
+    return (
+        f"SELECT count(*) AS n_rows, CAST({len(_columns(table))} AS INTEGER) AS n_columns, "
+        f"CAST(coalesce(sum({_null_cells(table)}), 0) AS BIGINT) AS n_null, "
+        f"count(*) - {_distinct_rows(table)} AS n_duplicate FROM {table}"
+    )
+
+
+# The cleaned reviews without their ordering, for results compared as a set.
+CLEAN_REVIEW_ROWS = _clean_reviews_body()
