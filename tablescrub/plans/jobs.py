@@ -21,8 +21,8 @@ from ..operators import profile as profile_ops
 from ..operators import rows as row_ops
 from ..operators.lookup import attach_lookup
 from ..session import output_path
-from . import cleaning, quality, reports
-from .output import write_cleaned, write_table
+from . import cleaning, quality, reports, runs
+from .output import write_table
 from .tables import (
     CATEGORY_NAMES,
     CUSTOMERS,
@@ -270,29 +270,26 @@ def audit_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- cleaning
 
 
-def _clean_and_write(spark: SparkSession, name: str, result: cleaning.Cleaned) -> cleaning.Cleaned:
-    out = output_path(spark, name)
-    written = write_cleaned(result, out)
-    write_table(written.stage_counts(name), f"{out}/stage_counts")
-    return written
-
-
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complete, unique products; stage counts and the table are written."""
     raw = load_table(spark, source_dir, PRODUCTS)
-    return _clean_and_write(spark, "clean_products", cleaning.clean_complete_unique(raw)).table
+    return runs.run_complete_unique(raw, output_path(spark, "clean_products"), PRODUCTS).table
 
 
 def clean_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complete, unique sellers; stage counts and the table are written."""
     raw = load_table(spark, source_dir, SELLERS)
-    return _clean_and_write(spark, "clean_sellers", cleaning.clean_complete_unique(raw)).table
+    return runs.run_complete_unique(raw, output_path(spark, "clean_sellers"), SELLERS).table
 
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deduplicated orders with parsed times and padded text copies, purchase time required."""
+    """Deduplicated orders with parsed times and padded text copies, purchase time required.
+
+    Written with duplicate counts before and after deduplication, null counts
+    before parsing, and row counts per stage.
+    """
     raw = load_table(spark, source_dir, ORDERS)
-    return _clean_and_write(spark, "clean_orders", cleaning.clean_orders(raw)).table
+    return runs.run_orders(raw, output_path(spark, "clean_orders"), ORDERS).table
 
 
 def clean_orders_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -309,10 +306,12 @@ def orders_duplicates_after_parsing(spark: SparkSession, source_dir: str) -> Dat
 
 
 def clean_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First review per id, dates parsed, score cast, comments dropped, in score order."""
+    """First review per id, dates parsed, score cast, comments dropped, in score order.
+
+    Written with null counts after parsing and row counts per stage.
+    """
     raw = load_table(spark, source_dir, REVIEWS)
-    written = _clean_and_write(spark, "clean_reviews", cleaning.clean_reviews(raw))
-    return order_ops.sort_rows(written.table, REVIEW_SCORE, REVIEW_FILE_ORDER)
+    return runs.run_reviews(raw, output_path(spark, "clean_reviews"), REVIEWS).table
 
 
 def top_k(spark: SparkSession, source_dir: str) -> DataFrame:

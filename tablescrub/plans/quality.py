@@ -12,21 +12,22 @@ rows are unioned.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.profile import shape_counts
 from .audits import (
     audit_with_numeric_summary,
     audit_with_text_summary,
     column_report,
     double_columns,
 )
-from .cleaning import Cleaned, clean_complete_unique, clean_orders, clean_reviews
-from .output import write_cleaned, write_table
+from .output import write_table
 from .reports import union_all
+from .runs import CleanRun, run_complete_unique, run_orders, run_reviews
 from .tables import (
     CUSTOMERS,
     FREIGHT_VALUE,
@@ -74,38 +75,64 @@ class QualityRun:
 
     stage_counts: DataFrame
     audits: dict[str, DataFrame]
-    cleaned: dict[str, Cleaned]
+    cleaned: dict[str, CleanRun]
 
 
-def _raw_stage(name: str, df: DataFrame) -> DataFrame:
-    return shape_counts(df).select(
-        F.lit(name).alias("table_name"), F.lit("raw").alias("stage"), "*"
+def raw_stage_from_audit(audit: DataFrame, table_name: str) -> DataFrame:
+    """The raw-stage counts of an audited table, taken from its (small) written report.
+
+    Every audit row repeats the table's row count and its duplicate count, and
+    gives its column's non-missing count, so missing cells are the sum over
+    columns of rows minus non-missing cells; no pass over the table is needed.
+    """
+    dup = "n_duplicate" if "n_duplicate" in audit.columns else "n_repeats"
+    return audit.agg(
+        F.lit(table_name).alias("table_name"),
+        F.lit("raw").alias("stage"),
+        F.max("n_rows").alias("n_rows"),
+        F.count(F.lit(1)).cast("int").alias("n_columns"),
+        F.sum(F.col("n_rows") - F.col("n_non_null")).cast("long").alias("n_null"),
+        F.max(dup).alias("n_duplicate"),
     )
 
 
-def run_quality(tables: Mapping[str, DataFrame], out_dir: str) -> QualityRun:
+CLEANERS = {
+    PRODUCTS: run_complete_unique,
+    SELLERS: run_complete_unique,
+    ORDERS: run_orders,
+    REVIEWS: run_reviews,
+}
+
+
+def run_quality(
+    tables: Mapping[str, DataFrame], out_dir: str, parallel: int | None = None
+) -> QualityRun:
     """Audit and clean whichever of the eight exports ``tables`` holds, writing under ``out_dir``.
 
-    Reviews are cleaned with the eager score check, so a bad score fails the
-    whole run before anything else of the reviews is written.
+    The tables are independent, so their audits and cleanings are submitted as
+    concurrent Spark jobs (``parallel`` at a time, all by default); Spark's
+    scheduler shares the executors between them. Reviews are cleaned with the
+    eager score check, so a bad score fails the whole run. The stage counts
+    are assembled from the written audit reports and the cleaning runs' own
+    counts, so no table is read again for them.
     """
-    audits = {}
-    parts = []
+    tasks = {}
     for name, audit in AUDITS.items():
         if name in tables:
-            audits[name] = write_table(audit(tables[name]), f"{out_dir}/audit_{name}")
-            parts.append(_raw_stage(name, tables[name]))
-    cleaned = {}
-    cleaners = {
-        PRODUCTS: clean_complete_unique,
-        SELLERS: clean_complete_unique,
-        ORDERS: clean_orders,
-        REVIEWS: lambda df: clean_reviews(df, sort=True),
-    }
-    for name, clean in cleaners.items():
+            tasks[name] = partial(_audit_and_write, audit, tables[name], f"{out_dir}/audit_{name}")
+    for name, run in CLEANERS.items():
         if name in tables:
-            result = write_cleaned(clean(tables[name]), f"{out_dir}/clean_{name}")
-            cleaned[name] = result
-            parts.append(result.stage_counts(name))
+            tasks[name] = partial(run, tables[name], f"{out_dir}/clean_{name}", name)
+    with ThreadPoolExecutor(max_workers=parallel or max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        done = {name: f.result() for name, f in futures.items()}
+    audits = {name: done[name] for name in AUDITS if name in done}
+    cleaned = {name: done[name] for name in CLEANERS if name in done}
+    parts = [raw_stage_from_audit(a, name) for name, a in audits.items()]
+    parts += [run.stage_counts for run in cleaned.values()]
     counts = write_table(union_all(parts), f"{out_dir}/stage_counts")
     return QualityRun(stage_counts=counts, audits=audits, cleaned=cleaned)
+
+
+def _audit_and_write(audit, df: DataFrame, path: str) -> DataFrame:
+    return write_table(audit(df), path)
