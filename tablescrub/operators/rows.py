@@ -7,15 +7,15 @@ values can equal another one, as the cleaning rules require.
 Skew: any of these keys may hold a large share of all rows (a hot postal code,
 a reused id, a block of identical copies). Every operator here either reduces
 a group with a partial (map-side) aggregate before the shuffle, or splits it
-into bounded chunks before joining it back, so no task ever receives a whole
-hot group.
+by input partition before joining it back, so no task receives more of a hot
+group than one input partition holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.missing import (
@@ -28,13 +28,6 @@ from ..functions.missing import (
     missing_of,
 )
 
-# Rows are numbered per task with monotonically_increasing_id (task index in
-# the upper bits, position in the task below). Shifting the position right by
-# this many bits groups consecutive rows of one task into chunks of 2**20, the
-# unit into which a hot group is split.
-CHUNK_BITS = 20
-
-
 def row_key(df: DataFrame, names: Sequence[str] | None = None) -> Column:
     """Struct of the comparable values of ``names`` (all columns by default)."""
     names = list(df.columns if names is None else names)
@@ -128,54 +121,59 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str] | str, order_by: str) -> Dat
     )
 
 
-def _salted(df: DataFrame) -> tuple[DataFrame, str, str]:
-    """Add a row id and a chunk id; rows of one chunk are consecutive rows of one task."""
-    rid = fresh_name(df, "_rid")
-    chunk = fresh_name(df, "_chunk")
-    out = df.withColumn(rid, F.monotonically_increasing_id())
-    out = out.withColumn(chunk, F.shiftright(F.col(rid), CHUNK_BITS))
-    return out, rid, chunk
+def _per_partition(df: DataFrame, key: Column) -> tuple[DataFrame, str, str]:
+    """Add the grouping key and the input partition number as columns.
+
+    The partition number is fixed for a given input, also when a lost task is
+    recomputed, and all rows of one (key, partition) pair sit in one input
+    task. Splitting a key by input partition therefore bounds every piece by
+    one partition's rows, and an aggregate per (key, partition) is complete
+    before the shuffle.
+    """
+    k = fresh_name(df, "_key")
+    part = fresh_name(df, "_part")
+    out = df.withColumn(k, key).withColumn(part, F.spark_partition_id())
+    return out, k, part
 
 
-def with_group_min(
-    df: DataFrame, key: Column, value: Column, name: str
-) -> DataFrame:
+def with_group_min(df: DataFrame, key: Column, value: Column, name: str) -> DataFrame:
     """Attach to every row the minimum of ``value`` over the rows sharing ``key``.
 
     A plain ``join`` of rows to per-key results would send every row of a hot
-    key to one task. Instead rows are cut into chunks of at most 2**20
-    consecutive rows of one task: the minimum is taken per (key, chunk) with a
-    partial aggregate, then per key over those few rows, joined back to the
-    (key, chunk) table, and finally to the rows on (key, chunk). No join key
-    holds more than one chunk's rows.
+    key to one task. Instead the minimum is taken per (key, input partition),
+    then per key over those few rows (at most one per partition), joined back
+    to the (key, partition) table, and finally to the rows on (key,
+    partition). No join key holds more than one input partition's rows.
     """
-    k = fresh_name(df, "_key")
     v = fresh_name(df, "_val")
-    base, rid, chunk = _salted(df.withColumn(k, key).withColumn(v, value))
-    # One exchange feeds both the per-chunk minimum and the final join, so the
-    # row ids are computed once: Spark reuses the identical shuffle, and the
-    # join finds the rows already partitioned by (key, chunk).
-    rows = base.repartition(k, chunk)
-    per_chunk = rows.groupBy(k, chunk).agg(F.min(v).alias("_chunk_min"))
-    per_key = per_chunk.groupBy(k).agg(F.min("_chunk_min").alias(name))
-    chunk_min = per_chunk.join(per_key, on=k).select(k, chunk, name)
-    out = rows.join(chunk_min, on=[k, chunk])
-    return out.drop(k, v, rid, chunk)
+    base, k, part = _per_partition(df.withColumn(v, value), key)
+    per_part = base.groupBy(k, part).agg(F.min(v).alias("_part_min"))
+    per_key = per_part.groupBy(k).agg(F.min("_part_min").alias(name))
+    part_min = per_part.join(per_key, on=k).select(k, part, name)
+    out = base.join(part_min, on=[k, part])
+    return out.drop(k, v, part)
 
 
 def duplicate_flag(df: DataFrame, name: str = "is_duplicate") -> DataFrame:
     """Every row plus ``name``: true when it repeats an earlier equal row.
 
     Of each set of c equal rows exactly one is false and c - 1 are true. Equal
-    rows cannot be told apart, so the false one is the first copy met by the
-    scan (smallest row id).
+    rows cannot be told apart, so the false one is the first row, within its
+    input partition, of the lowest-numbered partition holding the row. Rows
+    meet their (row, partition) pieces as in :func:`with_group_min`, and the
+    single first row is picked by ``row_number`` within a piece, so no piece is
+    larger than one input partition's rows.
     """
-    rid = fresh_name(df, "_rid")
-    first = fresh_name(df, "_first_rid")
-    with_id = df.withColumn(rid, F.monotonically_increasing_id())
-    out = with_group_min(with_id, row_key(df), F.col(rid), first)
-    out = out.withColumn(name, F.col(rid) != F.col(first))
-    return out.select(*[col(n) for n in df.columns], F.col(name))
+    base, k, part = _per_partition(df, row_key(df))
+    pieces = base.select(k, part).distinct()
+    first_part = pieces.groupBy(k).agg(F.min(part).alias("_first_part"))
+    marked = pieces.join(first_part, on=k).select(
+        k, part, (F.col(part) == F.col("_first_part")).alias("_holds_first")
+    )
+    rows = base.join(marked, on=[k, part])
+    position = F.row_number().over(Window.partitionBy(k, part).orderBy(k))
+    flagged = rows.withColumn(name, ~(F.col("_holds_first") & (position == 1)))
+    return flagged.select(*[col(n) for n in df.columns], F.col(name))
 
 
 def dedup_by_key_dropped(
