@@ -106,9 +106,21 @@ def sort_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_ops.sort_rows(reviews, REVIEW_SCORE, REVIEW_FILE_ORDER)
 
 
+def select_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The freight value column of the order lines, the input of the freight summary."""
+    return profile_ops.select_column(load_table(spark, source_dir, ORDER_LINES), FREIGHT_VALUE)
+
+
 # ------------------------------------------------------------------ conversions
 
 
+def assign_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw orders with the five time columns replaced in place by their parsed timestamps."""
+    orders = load_table(spark, source_dir, ORDERS)
+    return column_ops.assign_columns(orders, ORDER_TIME_COLUMNS, parse_timestamp)
+
+
+
 def parse_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews with both date texts parsed; the per-column parse failures are written as a report."""
     reviews = load_table(spark, source_dir, REVIEWS)

@@ -298,6 +298,8 @@ REVIEWS_BY_SCORE = (
 
 # ---------------------------------------------------------------- conversions
 
+FREIGHT_VALUES = f"SELECT freight_value FROM {ORDER_LINES}"
+ORDERS_WITH_PARSED_TIMES = f"SELECT {_time_select(ORDERS, ORDER_TIME_COLUMNS)} FROM {ORDERS}"
 PARSED_REVIEW_DATES = f"SELECT {_time_select(REVIEWS, REVIEW_TIME_COLUMNS)} FROM {REVIEWS}"
 ORDERS_WITH_CLEAN_TEXT = (
     f"SELECT *, "
@@ -416,6 +418,8 @@ BY_JOB = {
     "duplicate_groups": REPEATED_GEOLOCATION_ROWS,
     "head": FIRST_FIVE_REVIEWS,
     "sort_rows": REVIEWS_BY_SCORE,
+    "select_column": FREIGHT_VALUES,
+    "assign_columns": ORDERS_WITH_PARSED_TIMES,
     "parse_timestamps": PARSED_REVIEW_DATES,
     "format_timestamps": ORDERS_WITH_CLEAN_TEXT,
     "cast_int_strict": REVIEWS_WITH_INTEGER_SCORE,
