@@ -3,8 +3,13 @@
 The target is a Parquet folder. Merging a batch inserts the rows whose key the
 target does not hold yet and leaves existing keys alone, so the target keeps
 the first row seen per key, and merging the same batch twice changes nothing.
-The anti-join against the target's keys is an ordinary shuffled join; new rows
-are appended as new files, so existing files are never rewritten.
+New rows are appended as new files, so existing files are never rewritten.
+
+A batch is usually far smaller than the target. When the batch's keys fit a
+checked bound they are broadcast, the target is scanned (not shuffled) to find
+which of them it already holds, and only those few keys meet the batch in the
+final anti-join. A larger batch falls back to a shuffled anti-join against the
+target's keys.
 """
 
 from __future__ import annotations
@@ -12,9 +17,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.missing import col
 
+# Largest number of batch keys broadcast to the scan of the target.
+BROADCAST_MAX_KEYS = 1_000_000
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -24,7 +33,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_new_keys(
-    spark: SparkSession, target_path: str, batch: DataFrame, keys: Sequence[str] | str
+    spark: SparkSession,
+    target_path: str,
+    batch: DataFrame,
+    keys: Sequence[str] | str,
+    max_broadcast_keys: int = BROADCAST_MAX_KEYS,
 ) -> DataFrame:
     """Insert the rows of ``batch`` whose key is not in the target yet; return the target.
 
@@ -34,8 +47,15 @@ def merge_new_keys(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not _exists(spark, target_path):
         batch.write.mode("errorifexists").parquet(target_path)
+        return spark.read.parquet(target_path)
+    target = spark.read.parquet(target_path)
+    batch_keys = batch.select(*[col(k) for k in keys])
+    if batch_keys.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+        held = target.select(*[col(k) for k in keys]).join(
+            F.broadcast(batch_keys), on=keys, how="left_semi"
+        )
+        unseen = batch.join(held.distinct(), on=keys, how="left_anti")
     else:
-        target = spark.read.parquet(target_path)
         unseen = batch.join(target.select(*[col(k) for k in keys]), on=keys, how="left_anti")
-        unseen.select(*target.columns).write.mode("append").parquet(target_path)
+    unseen.select(*target.columns).write.mode("append").parquet(target_path)
     return spark.read.parquet(target_path)

@@ -69,3 +69,18 @@ def test_results_do_not_depend_on_time_zone_or_partitions(spark, odd_dir, name):
         spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.shuffle.partitions", parts)
     assert_rows_equal(changed, baseline, ordered=name == "clean_reviews")
+
+
+@pytest.mark.parametrize("max_keys", [0, 1000])
+def test_merge_keeps_first_row_per_key_and_is_idempotent(spark, max_keys):
+    import tempfile
+
+    from tablescrub.plans.upsert import merge_new_keys
+
+    target = tempfile.mkdtemp(prefix="tablescrub-merge-") + "/target"
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "id string, pos long")
+    second = spark.createDataFrame([("b", 9), ("c", 3)], "id string, pos long")
+    merge_new_keys(spark, target, first, "id", max_keys)
+    merge_new_keys(spark, target, second, "id", max_keys)
+    again = merge_new_keys(spark, target, second, "id", max_keys)
+    assert sorted(tuple(r) for r in again.collect()) == [("a", 1), ("b", 2), ("c", 3)]
