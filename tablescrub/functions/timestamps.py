@@ -3,9 +3,9 @@
 Exports spell times as ``YYYY-MM-DD HH:MM:SS`` but often drop leading zeros
 (``2017-5-6 9:05:07``) or contain junk. A value parses only when its whole text
 has the shape below and names a real calendar time; anything else becomes
-``NULL``. Results are ``timestamp_ntz`` built from the extracted fields, so the
-session time zone never moves a value (``date_format`` and ``to_timestamp``
-can, around daylight-saving gaps).
+``NULL``. Results are ``timestamp_ntz``, and both directions are plain casts
+to and from it, so the session time zone never moves a value
+(``date_format`` and ``to_timestamp`` can, around daylight-saving gaps).
 """
 
 from __future__ import annotations
@@ -17,43 +17,27 @@ from pyspark.sql import functions as F
 # with one space between date and time and nothing before or after.
 TIME_SHAPE = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
-# The text form written by format_timestamp: zero-padded, 19 characters.
-CLEAN_FORMAT = "%04d-%02d-%02d %02d:%02d:%02d"
-
-
 def parse_timestamp(text: Column) -> Column:
     """Parse time text to ``timestamp_ntz``; a value that does not parse becomes ``NULL``.
 
-    The shape is checked once with a regular expression; the six numbers are
-    then taken by one split on ``-``, space and ``:``. ``try_make_timestamp_ntz``
-    rejects impossible dates (``2018-02-30``) and hours or minutes out of
-    range, but it carries a second of 60 into the next minute, so seconds are
-    checked here.
+    The whole text must have the shape above; Spark's cast to
+    ``timestamp_ntz`` then checks the calendar (month, day of that month and
+    year, hour, minute and second in range) and yields ``NULL`` otherwise. The
+    shape check keeps out what the cast alone would accept, such as a bare
+    year, a ``T`` separator, fractions of a second or a zone suffix. The cast
+    to ``timestamp_ntz`` does not use the session time zone.
     """
-    parts = F.split(text, "[- :]")
-    fields = [F.try_element_at(parts, F.lit(i)).cast("int") for i in range(1, 7)]
-    shaped = text.rlike(TIME_SHAPE)
-    return F.when(shaped & (fields[5] <= 59), F.try_make_timestamp_ntz(*fields))
+    return F.when(text.rlike(TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def format_timestamp(ts: Column) -> Column:
     """Write a timestamp as ``yyyy-MM-dd HH:mm:ss``; ``NULL`` stays ``NULL``.
 
-    The text is assembled from the date and time fields, which for
-    ``timestamp_ntz`` do not depend on the session time zone.
+    A ``timestamp_ntz`` cast to text is already zero-padded in this form, with
+    no time-zone shift (unlike ``date_format``, which can move a value across
+    a daylight-saving gap); fractions of a second, if any, are cut off.
     """
-    return F.when(
-        ts.isNotNull(),
-        F.format_string(
-            CLEAN_FORMAT,
-            F.year(ts),
-            F.month(ts),
-            F.dayofmonth(ts),
-            F.hour(ts),
-            F.minute(ts),
-            F.second(ts),
-        ),
-    )
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def parses(text: Column) -> Column:
