@@ -2,20 +2,24 @@
 
 from .delimited import (
     NULL_TOKENS,
+    ROW_ORDER,
     LenientRead,
     apply_null_tokens,
     infer_types,
     numbered_lines,
     read_delimited,
     read_delimited_lenient,
+    with_file_order,
 )
 
 __all__ = [
     "NULL_TOKENS",
+    "ROW_ORDER",
     "LenientRead",
     "apply_null_tokens",
     "infer_types",
     "numbered_lines",
     "read_delimited",
     "read_delimited_lenient",
+    "with_file_order",
 ]
