@@ -6,9 +6,9 @@ values can equal another one, as the cleaning rules require.
 
 Skew: any of these keys may hold a large share of all rows (a hot postal code,
 a reused id, a block of identical copies). Every operator here either reduces
-a group with a partial (map-side) aggregate before the shuffle, or splits it
-by input partition before joining it back, so no task receives more of a hot
-group than one input partition holds.
+a group with a partial (map-side) aggregate before the shuffle, or cuts it
+into pieces by a hash of the row before joining it back, so no task receives a
+whole hot group.
 """
 
 from __future__ import annotations
@@ -121,59 +121,113 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str] | str, order_by: str) -> Dat
     )
 
 
-def _per_partition(df: DataFrame, key: Column) -> tuple[DataFrame, str, str]:
-    """Add the grouping key and the input partition number as columns.
-
-    The partition number is fixed for a given input, also when a lost task is
-    recomputed, and all rows of one (key, partition) pair sit in one input
-    task. Splitting a key by input partition therefore bounds every piece by
-    one partition's rows, and an aggregate per (key, partition) is complete
-    before the shuffle.
-    """
-    k = fresh_name(df, "_key")
-    part = fresh_name(df, "_part")
-    out = df.withColumn(k, key).withColumn(part, F.spark_partition_id())
-    return out, k, part
+def _salt_count(df: DataFrame) -> int:
+    """How many pieces a hot key is cut into: at least one per input partition."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(df.rdd.getNumPartitions(), parts)
 
 
 def with_group_min(df: DataFrame, key: Column, value: Column, name: str) -> DataFrame:
     """Attach to every row the minimum of ``value`` over the rows sharing ``key``.
 
     A plain ``join`` of rows to per-key results would send every row of a hot
-    key to one task. Instead the minimum is taken per (key, input partition),
-    then per key over those few rows (at most one per partition), joined back
-    to the (key, partition) table, and finally to the rows on (key,
-    partition). No join key holds more than one input partition's rows.
+    key to one task. Instead each key is cut into pieces by a hash of the
+    whole row (as many pieces as input partitions): the minimum is taken per
+    (key, piece) with a partial aggregate, then per key over those pieces,
+    joined back to the (key, piece) table, and finally to the rows on (key,
+    piece). The piece is a function of the row's values, so it is the same
+    whenever a task is recomputed.
     """
     v = fresh_name(df, "_val")
-    base, k, part = _per_partition(df.withColumn(v, value), key)
-    per_part = base.groupBy(k, part).agg(F.min(v).alias("_part_min"))
-    per_key = per_part.groupBy(k).agg(F.min("_part_min").alias(name))
-    part_min = per_part.join(per_key, on=k).select(k, part, name)
-    out = base.join(part_min, on=[k, part])
-    return out.drop(k, v, part)
+    k = fresh_name(df, "_key")
+    piece = fresh_name(df, "_piece")
+    pieces = _salt_count(df)
+    base = df.withColumn(v, value).withColumn(k, key)
+    base = base.withColumn(
+        piece, F.pmod(F.xxhash64(*[col(n) for n in df.columns]), F.lit(pieces))
+    )
+    per_piece = base.groupBy(k, piece).agg(F.min(v).alias("_piece_min"))
+    per_key = per_piece.groupBy(k).agg(F.min("_piece_min").alias(name))
+    piece_min = per_piece.join(per_key, on=k).select(k, piece, name)
+    out = base.join(piece_min, on=[k, piece])
+    return out.drop(k, v, piece)
+
 
+# Copies of one row are written out in chunks of at most this many rows, each
+# chunk in its own task when a row has more copies than one chunk.
+FLAG_CHUNK_ROWS = 65_536
 
-def duplicate_flag(df: DataFrame, name: str = "is_duplicate") -> DataFrame:
+
+def duplicate_flag(
+    df: DataFrame, name: str = "is_duplicate", chunk_rows: int = FLAG_CHUNK_ROWS
+) -> DataFrame:
     """Every row plus ``name``: true when it repeats an earlier equal row.
 
     Of each set of c equal rows exactly one is false and c - 1 are true. Equal
-    rows cannot be told apart, so the false one is the first row, within its
-    input partition, of the lowest-numbered partition holding the row. Rows
-    meet their (row, partition) pieces as in :func:`with_group_min`, and the
-    single first row is picked by ``row_number`` within a piece, so no piece is
-    larger than one input partition's rows.
+    rows cannot be told apart, so the result is built from counts instead of
+    joining a flag back to every row:
+
+    1. count each exact variant of a row (a partial aggregate, so a block of
+       copies collapses before the shuffle); ``NaN`` and ``NULL`` are different
+       variants here, so each output row keeps its own value;
+    2. rows whose float columns all hold numbers are their own group; only
+       variants with a missing float can share a group (``NaN`` equals
+       ``NULL``), and among those the first by a fixed order carries the
+       first copy;
+    3. each variant is written out as its count of rows, the first of the
+       first variant flagged false. A variant with more copies than
+       ``chunk_rows`` is cut into chunks that are spread over tasks by hash,
+       so no task writes out a hot group alone.
     """
-    base, k, part = _per_partition(df, row_key(df))
-    pieces = base.select(k, part).distinct()
-    first_part = pieces.groupBy(k).agg(F.min(part).alias("_first_part"))
-    marked = pieces.join(first_part, on=k).select(
-        k, part, (F.col(part) == F.col("_first_part")).alias("_holds_first")
+    names = list(df.columns)
+    check_comparable(df, names)
+    n = fresh_name(df, "_n")
+    first = fresh_name(df, "_first")
+    variants = df.groupBy(*[col(c) for c in names]).agg(F.count(F.lit(1)).alias(n))
+    floats = [c for c in names if is_float(df.schema[c].dataType)]
+    if floats:
+        any_missing = F.lit(False)
+        for c in floats:
+            any_missing = any_missing | missing_of(df, c)
+        plain = variants.where(~any_missing).withColumn(first, F.lit(True))
+        mixed = variants.where(any_missing)
+        order = F.struct(*[F.isnan(col(c)) for c in floats])
+        group = Window.partitionBy(*[comparable_of(df, c) for c in names]).orderBy(order)
+        mixed = mixed.withColumn(first, F.row_number().over(group) == 1)
+        variants = plain.unionByName(mixed)
+    else:
+        variants = variants.withColumn(first, F.lit(True))
+
+    chunk = fresh_name(df, "_chunk")
+    size = fresh_name(df, "_size")
+    copy = fresh_name(df, "_copy")
+    small = variants.where(F.col(n) <= chunk_rows).select(
+        *[col(c) for c in names], first, F.lit(0).cast("long").alias(chunk), F.col(n).alias(size)
+    )
+    large = variants.where(F.col(n) > chunk_rows)
+    large = large.select(
+        *[col(c) for c in names],
+        first,
+        n,
+        F.explode(
+            F.sequence(F.lit(0).cast("long"), F.floor((F.col(n) - 1) / chunk_rows).cast("long"))
+        ).alias(chunk),
+    )
+    large = large.select(
+        *[col(c) for c in names],
+        first,
+        chunk,
+        F.least(F.lit(chunk_rows).cast("long"), F.col(n) - F.col(chunk) * chunk_rows).alias(size),
+    ).repartition(F.xxhash64(*[col(c) for c in names], F.col(chunk)))
+    chunks = small.unionByName(large)
+    rows = chunks.select(
+        *[col(c) for c in names],
+        first,
+        chunk,
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col(size))).alias(copy),
     )
-    rows = base.join(marked, on=[k, part])
-    position = F.row_number().over(Window.partitionBy(k, part).orderBy(k))
-    flagged = rows.withColumn(name, ~(F.col("_holds_first") & (position == 1)))
-    return flagged.select(*[col(n) for n in df.columns], F.col(name))
+    is_first = F.col(first) & (F.col(chunk) == 0) & (F.col(copy) == 1)
+    return rows.select(*[col(c) for c in names], (~is_first).alias(name))
 
 
 def dedup_by_key_dropped(

@@ -155,11 +155,11 @@ def _random_rows(n, seed):
     return rows
 
 
-@pytest.mark.parametrize("partitions", [1, 7, 40])
-def test_duplicate_flag_matches_brute_force(spark, partitions):
+@pytest.mark.parametrize("partitions,chunk_rows", [(1, 65536), (7, 65536), (40, 7), (3, 1)])
+def test_duplicate_flag_matches_brute_force(spark, partitions, chunk_rows):
     rows = _random_rows(2000, 3)
     df = spark.createDataFrame(rows, "k string, v double").repartition(partitions)
-    flagged = duplicate_flag(df).collect()
+    flagged = duplicate_flag(df, chunk_rows=chunk_rows).collect()
     assert len(flagged) == len(rows)
     by_group = Counter()
     falses = Counter()
