@@ -10,6 +10,7 @@ constants are plain text once the module is imported.
 
 from __future__ import annotations
 
+from .reports import REQUIRED_COLUMNS
 from .tables import (
     CATEGORY_NAMES,
     CUSTOMERS,
@@ -406,6 +407,31 @@ PRODUCTS_WITH_ENGLISH_CATEGORY = (
 QUALITY_STAGE_COUNTS = _quality((GEOLOCATION, CUSTOMERS, ORDER_LINES, PAYMENTS, PRODUCTS, SELLERS, ORDERS, REVIEWS))
 SIX_TABLE_STAGE_COUNTS = _quality((GEOLOCATION, CUSTOMERS, ORDER_LINES, PAYMENTS, PRODUCTS, SELLERS))
 
+def _schema_check() -> str:
+    required = ", ".join(f"('{t}', '{c}', '{k}')" for t, c, k in REQUIRED_COLUMNS)
+    spark_names = (
+        "CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' "
+        "WHEN 'FLOAT' THEN 'float' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+        "WHEN 'SMALLINT' THEN 'smallint' WHEN 'TINYINT' THEN 'tinyint' WHEN 'BOOLEAN' THEN 'boolean' "
+        "ELSE lower(data_type) END"
+    )
+    numeric = (
+        "c.actual_type IN ('tinyint', 'smallint', 'int', 'bigint', 'float', 'double') "
+        "OR c.actual_type LIKE 'decimal%'"
+    )
+    return (
+        f"WITH req(table_name, column_name, required_type) AS (VALUES {required}), "
+        f"cols AS (SELECT table_name, column_name, {spark_names} AS actual_type "
+        "FROM information_schema.columns) "
+        "SELECT r.table_name, r.column_name, r.required_type, c.actual_type, "
+        "coalesce(CASE WHEN r.required_type = 'string' THEN c.actual_type = 'string' "
+        f"ELSE ({numeric}) END, false) AS ok "
+        "FROM req r LEFT JOIN cols c ON r.table_name = c.table_name AND r.column_name = c.column_name"
+    )
+
+
+EXPORT_SCHEMA_CHECK = _schema_check()
+
 # Job name -> the reference SQL of what it returns.
 BY_JOB = {
     "drop_columns": DROP_COMMENT_COLUMNS,
@@ -450,6 +476,7 @@ BY_JOB = {
     "top_k": TOP_FIVE_CLEAN_REVIEWS,
     "review_score_counts": CLEAN_REVIEW_SCORE_COUNTS,
     "translate_categories": PRODUCTS_WITH_ENGLISH_CATEGORY,
+    "export_schema_check": EXPORT_SCHEMA_CHECK,
     "quality_report": QUALITY_STAGE_COUNTS,
     "quality_report_six_tables": SIX_TABLE_STAGE_COUNTS,
 }

@@ -84,3 +84,25 @@ def test_merge_keeps_first_row_per_key_and_is_idempotent(spark, max_keys):
     merge_new_keys(spark, target, second, "id", max_keys)
     again = merge_new_keys(spark, target, second, "id", max_keys)
     assert sorted(tuple(r) for r in again.collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_schema_check_lists_every_unusable_column(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from tablescrub.plans.reports import schema_check
+
+    tables = {
+        "shop_orders": load_table(spark, tables_dir, "shop_orders").drop("order_approved_at"),
+        "reviews": load_table(spark, tables_dir, "reviews").withColumn(
+            "review_score", F.col("review_score").cast("string")
+        ),
+        "order_lines": load_table(spark, tables_dir, "order_lines"),
+    }
+    with pytest.raises(ValueError) as failure:
+        schema_check(spark, tables)
+    message = str(failure.value)
+    assert "shop_orders.order_approved_at" in message and "reviews.review_score" in message
+    report = schema_check(spark, tables, fail=False)
+    assert sorted(r.column_name for r in report.where("NOT ok").collect()) == [
+        "order_approved_at", "review_score",
+    ]
