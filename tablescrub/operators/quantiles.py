@@ -104,7 +104,10 @@ def _rank_selection(
 ) -> DataFrame:
     """Quantiles of large groups by rank selection over range partitions."""
     spark = x.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many ranges as the input has partitions (at least the shuffle
+    # setting), so a range holds about one input partition's distinct values.
+    shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or max(shuffle_parts, x.rdd.getNumPartitions())
     checkpoint_root(spark)
     counted = x.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
     ranged = (
