@@ -21,7 +21,7 @@ from ..operators import profile as profile_ops
 from ..operators import rows as row_ops
 from ..operators.lookup import attach_lookup
 from ..session import output_path
-from . import cleaning, quality, reports, runs
+from . import cleaning, consistency, quality, reports, runs
 from .output import write_table
 from .tables import (
     CATEGORY_NAMES,
@@ -338,6 +338,22 @@ def review_score_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaned.groupBy(REVIEW_SCORE).agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
+# ------------------------------------------------------------------- consistency
+
+
+def order_lines_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose order, product or seller is missing from the cleaned tables."""
+    t = load_tables(spark, source_dir, (ORDER_LINES, ORDERS, PRODUCTS, SELLERS))
+    return consistency.order_line_orphans(t[ORDER_LINES], t[ORDERS], t[PRODUCTS], t[SELLERS])
+
+
+def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City spellings that differ only in accents, case, spacing or a state suffix."""
+    return consistency.city_spelling_variants(
+        load_tables(spark, source_dir, (GEOLOCATION, CUSTOMERS, SELLERS))
+    )
+
+
 # ---------------------------------------------------------------------- full runs
 
 

@@ -432,6 +432,56 @@ def _schema_check() -> str:
 
 EXPORT_SCHEMA_CHECK = _schema_check()
 
+_COMPLETE_PRODUCT_IDS = (
+    f"SELECT product_id FROM {PRODUCTS} WHERE "
+    + " AND ".join(f"NOT {missing(PRODUCTS, c)}" for c in _columns(PRODUCTS))
+)
+_COMPLETE_SELLER_IDS = (
+    f"SELECT seller_id FROM {SELLERS} WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in _columns(SELLERS))
+)
+_PARSED_ORDER_IDS = (
+    f"SELECT order_id FROM {ORDERS} WHERE ({parsed('order_purchase_timestamp')}) IS NOT NULL"
+)
+ORDER_LINE_ORPHANS = (
+    "SELECT * FROM (SELECT l.*, "
+    f"l.order_id IS NULL OR l.order_id NOT IN (SELECT order_id FROM ({_PARSED_ORDER_IDS}) "
+    "WHERE order_id IS NOT NULL) AS missing_order, "
+    f"l.product_id IS NULL OR l.product_id NOT IN (SELECT product_id FROM ({_COMPLETE_PRODUCT_IDS})) "
+    "AS missing_product, "
+    f"l.seller_id IS NULL OR l.seller_id NOT IN (SELECT seller_id FROM ({_COMPLETE_SELLER_IDS})) "
+    f"AS missing_seller FROM {ORDER_LINES} l) "
+    "WHERE missing_order OR missing_product OR missing_seller"
+)
+
+# Accented letters and the plain letters they fold to (as in the text functions).
+_ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑáàâãäéèêëíìîïóòôõöúùûüçñ"
+_PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCNaaaaaeeeeiiiiooooouuuucn"
+
+
+def _place_key(c: str) -> str:
+    folded = f"lower(translate({c}, '{_ACCENTED}', '{_PLAIN}'))"
+    spaced = f"trim(regexp_replace({folded}, '\\s+', ' ', 'g'))"
+    return f"trim(regexp_replace({spaced}, '\\s*/\\s*[a-z]{{2}}$', ''))"
+
+
+CITY_SPELLING_VARIANTS = (
+    "WITH names AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, {s} AS state, {_place_key(c)} AS city_key, {c} AS spelling "
+        f"FROM {t} WHERE {c} IS NOT NULL"
+        for t, (c, s) in (
+            (GEOLOCATION, ("geolocation_city", "geolocation_state")),
+            (CUSTOMERS, ("customer_city", "customer_state")),
+            (SELLERS, ("seller_city", "seller_state")),
+        )
+    )
+    + "), counted AS (SELECT table_name, state, city_key, spelling, count(*) AS n_rows "
+    "FROM names GROUP BY ALL) "
+    "SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY table_name, state, city_key) AS n_spellings "
+    "FROM counted) WHERE n_spellings > 1"
+)
+
 # Job name -> the reference SQL of what it returns.
 BY_JOB = {
     "drop_columns": DROP_COMMENT_COLUMNS,
@@ -477,6 +527,8 @@ BY_JOB = {
     "review_score_counts": CLEAN_REVIEW_SCORE_COUNTS,
     "translate_categories": PRODUCTS_WITH_ENGLISH_CATEGORY,
     "export_schema_check": EXPORT_SCHEMA_CHECK,
+    "order_lines_orphans": ORDER_LINE_ORPHANS,
+    "city_spelling_variants": CITY_SPELLING_VARIANTS,
     "quality_report": QUALITY_STAGE_COUNTS,
     "quality_report_six_tables": SIX_TABLE_STAGE_COUNTS,
 }

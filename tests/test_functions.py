@@ -99,3 +99,44 @@ def test_score_check_counts(spark):
     assert (row.n_rows, row.n_missing, row.n_infinite, row.n_fractional, row.valid) == (
         6, 2, 1, 2, False,
     )
+
+
+def _python_parse(text):
+    """Brute-force reading of the time rule: exact shape, then a real calendar time."""
+    import re
+
+    m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})", text or "")
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(g) for g in m.groups())
+    try:
+        return dt.datetime(y, mo, d, h, mi, s)
+    except ValueError:
+        return None
+
+
+def test_parsing_agrees_with_a_plain_calendar_check(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    digits = st.text(alphabet="0123456789", min_size=1, max_size=2)
+    shaped = st.builds(
+        lambda y, a, b, c, d, e: f"{y}-{a}-{b} {c}:{d}:{e}",
+        st.integers(1900, 2100).map(str), digits, digits, digits, digits, digits,
+    )
+    texts = st.one_of(shaped, st.text(alphabet="0123456789-: T", max_size=20))
+    samples = []
+
+    @settings(max_examples=400, database=None, deadline=None)
+    @given(texts)
+    def collect(t):
+        samples.append(t)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in samples], "t string")
+    got = df.select("t", parse_timestamp(F.col("t")).alias("ts"),
+                    format_timestamp(parse_timestamp(F.col("t"))).alias("s")).collect()
+    for r in got:
+        expected = _python_parse(r.t)
+        assert r.ts == expected, r.t
+        assert r.s == (expected.strftime("%Y-%m-%d %H:%M:%S") if expected else None), r.t
