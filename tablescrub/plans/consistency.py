@@ -101,3 +101,39 @@ def city_spelling_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
     per_key = Window.partitionBy("table_name", "state", "city_key")
     with_n = counted.withColumn("n_spellings", F.count(F.lit(1)).over(per_key))
     return with_n.where(F.col("n_spellings") > 1)
+
+
+def orders_per_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per person (``customer_unique_id``): their customer ids and their cleaned orders.
+
+    A person can order under several customer ids. The cleaned orders are the
+    raw order ids with a parseable purchase time; each is counted once however
+    many raw copies it has. The join of order keys to the customer mapping is
+    an ordinary shuffled join on ``customer_id`` (one mapping row per id, so no
+    key is hot); the counts per person are partial aggregates. Persons without
+    a cleaned order get ``n_orders`` 0; orders whose customer id is unknown are
+    not counted.
+    """
+    people = customers.select("customer_id", "customer_unique_id").where(
+        F.col("customer_id").isNotNull() & F.col("customer_unique_id").isNotNull()
+    ).distinct()
+    order_keys = (
+        orders.where(parses(col(ORDER_PURCHASE_TIME)))
+        .select("order_id", "customer_id")
+        .where(F.col("order_id").isNotNull())
+        .distinct()
+    )
+    per_person_orders = (
+        order_keys.join(people, on="customer_id")
+        .groupBy("customer_unique_id")
+        .agg(F.count_distinct("order_id").alias("n_orders"))
+    )
+    per_person_ids = people.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("n_customer_ids")
+    )
+    out = per_person_ids.join(per_person_orders, on="customer_unique_id", how="left")
+    return out.select(
+        "customer_unique_id",
+        "n_customer_ids",
+        F.coalesce(F.col("n_orders"), F.lit(0)).cast("long").alias("n_orders"),
+    )

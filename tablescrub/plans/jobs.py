@@ -354,6 +354,18 @@ def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def orders_per_customer_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person: customer ids used and cleaned orders placed."""
+    t = load_tables(spark, source_dir, (ORDERS, CUSTOMERS))
+    return consistency.orders_per_person(t[ORDERS], t[CUSTOMERS])
+
+
+def review_answer_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cleaned review score: count, mean, deviation, quartiles and range of the answer delay."""
+    cleaned = cleaning.clean_reviews(load_table(spark, source_dir, REVIEWS), sort=False).table
+    return reports.answer_delay_by_score(cleaned)
+
+
 # ---------------------------------------------------------------------- full runs
 
 

@@ -482,6 +482,28 @@ CITY_SPELLING_VARIANTS = (
     "FROM counted) WHERE n_spellings > 1"
 )
 
+ORDERS_PER_PERSON = (
+    "WITH people AS (SELECT DISTINCT customer_id, customer_unique_id FROM customers "
+    "WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL), "
+    f"orders_ AS (SELECT DISTINCT order_id, customer_id FROM {ORDERS} "
+    f"WHERE ({parsed('order_purchase_timestamp')}) IS NOT NULL AND order_id IS NOT NULL), "
+    "ids AS (SELECT customer_unique_id, count(*) AS n_customer_ids FROM people GROUP BY 1), "
+    "placed AS (SELECT p.customer_unique_id, count(DISTINCT o.order_id) AS n_orders "
+    "FROM orders_ o JOIN people p USING (customer_id) GROUP BY 1) "
+    "SELECT ids.customer_unique_id, ids.n_customer_ids, CAST(coalesce(placed.n_orders, 0) AS BIGINT) "
+    "AS n_orders FROM ids LEFT JOIN placed USING (customer_unique_id)"
+)
+_DELAYS = (
+    "SELECT review_score, date_diff('second', review_creation_date, review_answer_timestamp) / 3600.0 "
+    f"AS h FROM ({_clean_reviews_body()}) WHERE review_creation_date IS NOT NULL "
+    "AND review_answer_timestamp IS NOT NULL"
+)
+REVIEW_ANSWER_DELAY = (
+    "SELECT review_score, count(h) AS n, avg(h) AS mean, stddev_samp(h) AS std, min(h) AS min, "
+    "quantile_cont(h, 0.25) AS p25, quantile_cont(h, 0.5) AS p50, quantile_cont(h, 0.75) AS p75, "
+    f"max(h) AS max FROM ({_DELAYS}) GROUP BY review_score"
+)
+
 # Job name -> the reference SQL of what it returns.
 BY_JOB = {
     "drop_columns": DROP_COMMENT_COLUMNS,
@@ -529,6 +551,8 @@ BY_JOB = {
     "export_schema_check": EXPORT_SCHEMA_CHECK,
     "order_lines_orphans": ORDER_LINE_ORPHANS,
     "city_spelling_variants": CITY_SPELLING_VARIANTS,
+    "orders_per_customer_person": ORDERS_PER_PERSON,
+    "review_answer_delay": REVIEW_ANSWER_DELAY,
     "quality_report": QUALITY_STAGE_COUNTS,
     "quality_report_six_tables": SIX_TABLE_STAGE_COUNTS,
 }

@@ -208,3 +208,30 @@ def schema_check(
         rows,
         "table_name string, column_name string, required_type string, actual_type string, ok boolean",
     )
+
+
+def answer_delay_by_score(cleaned_reviews: DataFrame) -> DataFrame:
+    """Per score of the cleaned reviews: how long answers took, in hours.
+
+    The delay is the answer time minus the creation time, over the reviews
+    where both parsed. Per ``review_score``: ``n``, ``mean``, ``std``
+    (sample), ``min``, exact ``p25``, ``p50``, ``p75`` and ``max``. Moments
+    are one grouped aggregate; quartiles come from the grouped exact quantiles.
+    """
+    delay = (
+        F.timestamp_diff("SECOND", F.col("review_creation_date"), F.col("review_answer_timestamp"))
+        / F.lit(3600.0)
+    )
+    delays = cleaned_reviews.select(REVIEW_SCORE, delay.alias("_hours")).where(
+        F.col("_hours").isNotNull()
+    )
+    moments = delays.groupBy(REVIEW_SCORE).agg(
+        F.count("_hours").alias("n"),
+        F.avg("_hours").alias("mean"),
+        F.stddev_samp("_hours").alias("std"),
+        F.min("_hours").alias("min"),
+        F.max("_hours").alias("max"),
+    )
+    quartiles = exact_quantiles(delays, [REVIEW_SCORE], "_hours", QUARTILES, QUARTILE_NAMES)
+    joined = moments.join(quartiles, on=REVIEW_SCORE, how="left")
+    return joined.select(REVIEW_SCORE, "n", "mean", "std", "min", *QUARTILE_NAMES, "max")
