@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from .cleaning import Cleaned
@@ -29,3 +31,14 @@ def write_cleaned(cleaned: Cleaned, path: str) -> Cleaned:
     if stages:
         stages[-1] = (stages[-1][0], table)
     return Cleaned(table=table, reports=reports, stages=stages)
+
+
+def write_tables(tables: dict[str, DataFrame], paths: dict[str, str]) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs; return them read back.
+
+    Spark's scheduler runs the jobs side by side, so a small report does not
+    wait for a large table to finish writing.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {n: pool.submit(write_table, df, paths[n]) for n, df in tables.items()}
+        return {n: f.result() for n, f in futures.items()}
