@@ -2,7 +2,7 @@
 
 Each report is a small DataFrame computed by one aggregate over the table
 (partial aggregates per task, one tiny final merge), then turned into one row
-per column with ``inline``. Nothing is collected to the Python driver.
+per column with ``inline``. No table data is collected to the Python driver.
 """
 
 from __future__ import annotations
