@@ -2,6 +2,7 @@
 
 from .columns import assign_columns, drop_columns
 from .describe import (
+    describe,
     describe_column,
     describe_numeric,
     describe_text,
@@ -39,6 +40,7 @@ __all__ = [
     "dedup_by_key",
     "dedup_by_key_dropped",
     "dedup_rows",
+    "describe",
     "describe_column",
     "describe_numeric",
     "describe_text",

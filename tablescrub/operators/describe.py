@@ -204,3 +204,15 @@ def distinct_counts_approx(df: DataFrame, lg_k: int = 14) -> DataFrame:
         .orderBy("_position")
         .select("column_name", "n_distinct_approx")
     )
+
+
+def describe(df: DataFrame, exact: bool = True) -> DataFrame:
+    """The usual table summary: numeric columns if the table has any, else its text columns.
+
+    With numeric columns the result is :func:`describe_numeric`; a table of
+    text only gets :func:`describe_text` (count, distinct values, most frequent
+    value and its count) instead.
+    """
+    if numeric_columns(df):
+        return describe_numeric(df, exact=exact)
+    return describe_text(df)

@@ -216,3 +216,12 @@ def test_dedup_rows_is_idempotent(spark):
     assert duplicate_count(once).first().n_duplicate == 0
     assert dedup_rows(once).count() == once.count()
     assert df.count() - once.count() == duplicate_count(df).first().n_duplicate
+
+
+def test_describe_falls_back_to_text_without_numeric_columns(spark):
+    from tablescrub.operators import describe
+
+    text_only = spark.createDataFrame([("x", "a"), ("x", None)], "c string, d string")
+    assert describe(text_only).columns == ["column_name", "count", "unique", "top", "freq"]
+    numeric = spark.createDataFrame([("x", 1.0)], "c string, v double")
+    assert [r.column_name for r in describe(numeric).collect()] == ["v"]
