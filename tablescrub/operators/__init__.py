@@ -2,9 +2,9 @@
 
 from .columns import assign_columns, drop_columns
 from .describe import (
-    describe,
     describe_column,
     describe_numeric,
+    describe_table,
     describe_text,
     distinct_counts_approx,
 )
@@ -40,9 +40,9 @@ __all__ = [
     "dedup_by_key",
     "dedup_by_key_dropped",
     "dedup_rows",
-    "describe",
     "describe_column",
     "describe_numeric",
+    "describe_table",
     "describe_text",
     "distinct_counts_approx",
     "drop_columns",

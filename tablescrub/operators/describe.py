@@ -206,7 +206,7 @@ def distinct_counts_approx(df: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, exact: bool = True) -> DataFrame:
+def describe_table(df: DataFrame, exact: bool = True) -> DataFrame:
     """The usual table summary: numeric columns if the table has any, else its text columns.
 
     With numeric columns the result is :func:`describe_numeric`; a table of

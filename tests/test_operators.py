@@ -219,9 +219,9 @@ def test_dedup_rows_is_idempotent(spark):
 
 
 def test_describe_falls_back_to_text_without_numeric_columns(spark):
-    from tablescrub.operators import describe
+    from tablescrub.operators import describe_table
 
     text_only = spark.createDataFrame([("x", "a"), ("x", None)], "c string, d string")
-    assert describe(text_only).columns == ["column_name", "count", "unique", "top", "freq"]
+    assert describe_table(text_only).columns == ["column_name", "count", "unique", "top", "freq"]
     numeric = spark.createDataFrame([("x", 1.0)], "c string, v double")
-    assert [r.column_name for r in describe(numeric).collect()] == ["v"]
+    assert [r.column_name for r in describe_table(numeric).collect()] == ["v"]
