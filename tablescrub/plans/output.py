@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from .cleaning import Cleaned
@@ -37,8 +38,10 @@ def write_tables(tables: dict[str, DataFrame], paths: dict[str, str]) -> dict[st
     """Write independent tables as concurrent Spark jobs; return them read back.
 
     Spark's scheduler runs the jobs side by side, so a small report does not
-    wait for a large table to finish writing.
+    wait for a large table to finish writing. Each task is wrapped so its JVM
+    thread ends with the Python thread.
     """
+    task = inheritable_thread_target(write_table)
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        futures = {n: pool.submit(write_table, df, paths[n]) for n, df in tables.items()}
+        futures = {n: pool.submit(task, df, paths[n]) for n, df in tables.items()}
         return {n: f.result() for n, f in futures.items()}

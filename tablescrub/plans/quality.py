@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,7 +112,8 @@ def run_quality(
 
     The tables are independent, so their audits and cleanings are submitted as
     concurrent Spark jobs (``parallel`` at a time, all by default); Spark's
-    scheduler shares the executors between them. Reviews are cleaned with the
+    scheduler shares the executors between them. Each task is wrapped so its
+    JVM thread ends with the Python thread. Reviews are cleaned with the
     eager score check, so a bad score fails the whole run. The stage counts
     are assembled from the written audit reports and the cleaning runs' own
     counts, so no table is read again for them.
@@ -124,7 +126,9 @@ def run_quality(
         if name in tables:
             tasks[name] = partial(run, tables[name], f"{out_dir}/clean_{name}", name)
     with ThreadPoolExecutor(max_workers=parallel or max(1, len(tasks))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        futures = {
+            name: pool.submit(inheritable_thread_target(task)) for name, task in tasks.items()
+        }
         done = {name: f.result() for name, f in futures.items()}
     audits = {name: done[name] for name in AUDITS if name in done}
     cleaned = {name: done[name] for name in CLEANERS if name in done}
