@@ -41,7 +41,10 @@ def write_tables(tables: dict[str, DataFrame], paths: dict[str, str]) -> dict[st
     wait for a large table to finish writing. Each task is wrapped so its JVM
     thread ends with the Python thread.
     """
-    task = inheritable_thread_target(write_table)
+    if not tables:
+        return {}
+    session = next(iter(tables.values())).sparkSession
+    task = inheritable_thread_target(session)(write_table)
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         futures = {n: pool.submit(task, df, paths[n]) for n, df in tables.items()}
         return {n: f.result() for n, f in futures.items()}

@@ -125,10 +125,10 @@ def run_quality(
     for name, run in CLEANERS.items():
         if name in tables:
             tasks[name] = partial(run, tables[name], f"{out_dir}/clean_{name}", name)
+    session = next(iter(tables.values())).sparkSession
+    wrap = inheritable_thread_target(session)
     with ThreadPoolExecutor(max_workers=parallel or max(1, len(tasks))) as pool:
-        futures = {
-            name: pool.submit(inheritable_thread_target(task)) for name, task in tasks.items()
-        }
+        futures = {name: pool.submit(wrap(task)) for name, task in tasks.items()}
         done = {name: f.result() for name, f in futures.items()}
     audits = {name: done[name] for name in AUDITS if name in done}
     cleaned = {name: done[name] for name in CLEANERS if name in done}
