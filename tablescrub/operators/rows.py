@@ -75,11 +75,6 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return out.select(*[col(n) for n in df.columns])
 
 
-def duplicate_count_expr(df: DataFrame) -> Column:
-    """Aggregate expression: rows minus distinct rows (missing equals missing)."""
-    return F.count(F.lit(1)) - F.count_distinct(row_key(df))
-
-
 def duplicate_groups(df: DataFrame, count_name: str = "n_copies") -> DataFrame:
     """Each set of equal rows with at least two members, with its size.
 
