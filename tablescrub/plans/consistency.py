@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.missing import col
+from ..functions.missing import col, comparable_of
 from ..functions.text import place_key
 from ..functions.timestamps import parses
 from ..operators.lookup import BROADCAST_MAX_ROWS, lookup_fits_broadcast
@@ -137,3 +137,44 @@ def orders_per_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "n_customer_ids",
         F.coalesce(F.col("n_orders"), F.lit(0)).cast("long").alias("n_orders"),
     )
+
+
+# Paid and billed amounts closer than this are taken as equal (half a cent).
+AMOUNT_TOLERANCE = 0.005
+
+
+def payment_reconciliation(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments do not add up to what their lines bill.
+
+    Copies are removed first by each table's key (an order line is identified
+    by ``order_id`` and ``order_item_id``, a payment by ``order_id`` and
+    ``payment_sequential``). Billed is the sum of price plus freight (a
+    missing freight counts as 0); paid is the sum of payment values. Both are
+    summed per order with partial aggregates and the two small per-order
+    tables meet in one full outer join, so an order with lines but no
+    payments, or the reverse, is reported too. One row per order whose paid
+    and billed amounts differ by more than half a cent.
+    """
+    freight = F.coalesce(comparable_of(lines, "freight_value"), F.lit(0.0))
+    billed = (
+        lines.dropDuplicates(["order_id", "order_item_id"])
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.sum(F.col("price") + freight).alias("billed"),
+        )
+    )
+    paid = (
+        payments.dropDuplicates(["order_id", "payment_sequential"])
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("payment_value").alias("paid"))
+    )
+    both = billed.join(paid, on="order_id", how="full_outer").select(
+        "order_id",
+        F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce("billed", F.lit(0.0)).alias("billed"),
+        F.coalesce("n_payments", F.lit(0)).cast("long").alias("n_payments"),
+        F.coalesce("paid", F.lit(0.0)).alias("paid"),
+    )
+    both = both.withColumn("difference", F.col("paid") - F.col("billed"))
+    return both.where(F.abs(F.col("difference")) > AMOUNT_TOLERANCE)

@@ -354,6 +354,12 @@ def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments differ from the price plus freight of their lines."""
+    t = load_tables(spark, source_dir, (ORDER_LINES, PAYMENTS))
+    return consistency.payment_reconciliation(t[ORDER_LINES], t[PAYMENTS])
+
+
 def orders_per_customer_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per person: customer ids used and cleaned orders placed."""
     t = load_tables(spark, source_dir, (ORDERS, CUSTOMERS))

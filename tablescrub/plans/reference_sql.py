@@ -504,6 +504,20 @@ REVIEW_ANSWER_DELAY = (
     f"max(h) AS max FROM ({_DELAYS}) GROUP BY review_score"
 )
 
+PAYMENT_RECONCILIATION = (
+    "WITH lines AS (SELECT order_id, count(*) AS n_lines, "
+    "sum(price + coalesce(CASE WHEN isnan(freight_value) THEN NULL ELSE freight_value END, 0)) "
+    f"AS billed FROM (SELECT DISTINCT ON (order_id, order_item_id) * FROM {ORDER_LINES}) "
+    "GROUP BY order_id), "
+    "paid AS (SELECT order_id, count(*) AS n_payments, sum(payment_value) AS paid FROM "
+    f"(SELECT DISTINCT ON (order_id, payment_sequential) * FROM {PAYMENTS}) GROUP BY order_id), "
+    "both_ AS (SELECT coalesce(l.order_id, p.order_id) AS order_id, "
+    "CAST(coalesce(l.n_lines, 0) AS BIGINT) AS n_lines, coalesce(l.billed, 0.0) AS billed, "
+    "CAST(coalesce(p.n_payments, 0) AS BIGINT) AS n_payments, coalesce(p.paid, 0.0) AS paid "
+    "FROM lines l FULL OUTER JOIN paid p ON l.order_id = p.order_id) "
+    "SELECT *, paid - billed AS difference FROM both_ WHERE abs(paid - billed) > 0.005"
+)
+
 # Job name -> the reference SQL of what it returns.
 BY_JOB = {
     "drop_columns": DROP_COMMENT_COLUMNS,
@@ -553,6 +567,7 @@ BY_JOB = {
     "city_spelling_variants": CITY_SPELLING_VARIANTS,
     "orders_per_customer_person": ORDERS_PER_PERSON,
     "review_answer_delay": REVIEW_ANSWER_DELAY,
+    "payment_reconciliation": PAYMENT_RECONCILIATION,
     "quality_report": QUALITY_STAGE_COUNTS,
     "quality_report_six_tables": SIX_TABLE_STAGE_COUNTS,
 }
