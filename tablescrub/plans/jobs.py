@@ -354,6 +354,12 @@ def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def delivery_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact quartiles of hours to carrier and to customer, per order status and purchase month."""
+    cleaned = cleaning.clean_orders(load_table(spark, source_dir, ORDERS)).table
+    return reports.delivery_durations(cleaned)
+
+
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose payments differ from the price plus freight of their lines."""
     t = load_tables(spark, source_dir, (ORDER_LINES, PAYMENTS))

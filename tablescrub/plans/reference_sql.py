@@ -518,6 +518,20 @@ PAYMENT_RECONCILIATION = (
     "SELECT *, paid - billed AS difference FROM both_ WHERE abs(paid - billed) > 0.005"
 )
 
+_DURATIONS = (
+    "SELECT order_status, strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, m.measure, "
+    "date_diff('second', order_purchase_timestamp, CASE m.measure WHEN 'to_carrier' "
+    "THEN order_delivered_carrier_date ELSE order_delivered_customer_date END) / 3600.0 AS h "
+    "FROM (SELECT DISTINCT order_id, order_status, order_purchase_timestamp, "
+    f"order_delivered_carrier_date, order_delivered_customer_date FROM ({_clean_orders_body()})) o, "
+    "(VALUES ('to_carrier'), ('to_customer')) m(measure)"
+)
+DELIVERY_DURATIONS = (
+    "SELECT order_status, purchase_month, measure, count(h) AS n, avg(h) AS mean, min(h) AS min, "
+    "quantile_cont(h, 0.25) AS p25, quantile_cont(h, 0.5) AS p50, quantile_cont(h, 0.75) AS p75, "
+    f"max(h) AS max FROM ({_DURATIONS}) WHERE h IS NOT NULL GROUP BY ALL"
+)
+
 # Job name -> the reference SQL of what it returns.
 BY_JOB = {
     "drop_columns": DROP_COMMENT_COLUMNS,
@@ -568,6 +582,7 @@ BY_JOB = {
     "orders_per_customer_person": ORDERS_PER_PERSON,
     "review_answer_delay": REVIEW_ANSWER_DELAY,
     "payment_reconciliation": PAYMENT_RECONCILIATION,
+    "delivery_durations": DELIVERY_DURATIONS,
     "quality_report": QUALITY_STAGE_COUNTS,
     "quality_report_six_tables": SIX_TABLE_STAGE_COUNTS,
 }

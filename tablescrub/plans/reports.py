@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.missing import col, comparable_of, is_numeric, missing_of
-from ..functions.timestamps import parses
+from ..functions.timestamps import format_timestamp, parses
 from ..operators.describe import QUARTILE_NAMES, QUARTILES, numeric_columns
 from ..operators.quantiles import exact_quantiles
 from .tables import (
@@ -235,3 +235,51 @@ def answer_delay_by_score(cleaned_reviews: DataFrame) -> DataFrame:
     quartiles = exact_quantiles(delays, [REVIEW_SCORE], "_hours", QUARTILES, QUARTILE_NAMES)
     joined = moments.join(quartiles, on=REVIEW_SCORE, how="left")
     return joined.select(REVIEW_SCORE, "n", "mean", "std", "min", *QUARTILE_NAMES, "max")
+
+
+def delivery_durations(cleaned_orders: DataFrame) -> DataFrame:
+    """Hours from purchase to carrier and to customer, per order status and purchase month.
+
+    Each order counts once: the cleaned table can hold an order twice when a
+    time was spelled two ways, so distinct (order, status, times) rows are
+    used. Per ``order_status``, ``purchase_month`` (``yyyy-MM``) and
+    ``measure`` (``to_carrier``, ``to_customer``): ``n``, ``mean``, ``min``,
+    exact ``p25``, ``p50``, ``p75`` and ``max`` over the orders where both
+    times are present.
+    """
+    purchase = F.col("order_purchase_timestamp")
+    orders = cleaned_orders.select(
+        "order_id",
+        "order_status",
+        purchase,
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+    ).distinct()
+    hours = {
+        "to_carrier": F.col("order_delivered_carrier_date"),
+        "to_customer": F.col("order_delivered_customer_date"),
+    }
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("measure"),
+                (F.timestamp_diff("SECOND", purchase, end) / F.lit(3600.0)).alias("_hours"),
+            )
+            for name, end in hours.items()
+        ]
+    )
+    long = orders.select(
+        "order_status",
+        F.substring(format_timestamp(purchase), 1, 7).alias("purchase_month"),
+        F.inline(pairs),
+    ).where(F.col("_hours").isNotNull())
+    keys = ["order_status", "purchase_month", "measure"]
+    moments = long.groupBy(*keys).agg(
+        F.count("_hours").alias("n"),
+        F.avg("_hours").alias("mean"),
+        F.min("_hours").alias("min"),
+        F.max("_hours").alias("max"),
+    )
+    quartiles = exact_quantiles(long, keys, "_hours", QUARTILES, QUARTILE_NAMES)
+    joined = moments.join(quartiles, on=keys, how="left")
+    return joined.select(*keys, "n", "mean", "min", *QUARTILE_NAMES, "max")
