@@ -17,17 +17,23 @@ from pyspark.sql import functions as F
 # with one space between date and time and nothing before or after.
 TIME_SHAPE = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
-def parse_timestamp(text: Column) -> Column:
+# Another accepted layout: ISO 8601 with a ``T`` between date and time.
+ISO_T_SHAPE = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+
+
+def parse_timestamp(text: Column, shape: str = TIME_SHAPE) -> Column:
     """Parse time text to ``timestamp_ntz``; a value that does not parse becomes ``NULL``.
 
-    The whole text must have the shape above; Spark's cast to
+    The whole text must match ``shape`` (by default the shape above; any
+    regular expression for a layout Spark's timestamp cast reads, such as
+    :data:`ISO_T_SHAPE`, can be given per column); Spark's cast to
     ``timestamp_ntz`` then checks the calendar (month, day of that month and
     year, hour, minute and second in range) and yields ``NULL`` otherwise. The
     shape check keeps out what the cast alone would accept, such as a bare
     year, a ``T`` separator, fractions of a second or a zone suffix. The cast
     to ``timestamp_ntz`` does not use the session time zone.
     """
-    return F.when(text.rlike(TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
 
 
 def format_timestamp(ts: Column) -> Column:
@@ -40,6 +46,6 @@ def format_timestamp(ts: Column) -> Column:
     return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
-def parses(text: Column) -> Column:
+def parses(text: Column, shape: str = TIME_SHAPE) -> Column:
     """True when ``text`` is present and parses; ``NULL`` text gives false."""
-    return F.coalesce(parse_timestamp(text).isNotNull(), F.lit(False))
+    return F.coalesce(parse_timestamp(text, shape).isNotNull(), F.lit(False))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.casts import cast_int_column
 from ..functions.missing import col
-from ..functions.timestamps import format_timestamp, parse_timestamp, parses
+from ..functions.timestamps import TIME_SHAPE, format_timestamp, parse_timestamp, parses
 from ..operators.columns import drop_columns
 from ..operators.order import sort_rows
 from ..operators.profile import null_counts, shape_counts
@@ -66,9 +66,19 @@ class Cleaned:
         return out
 
 
-def parse_time_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace each time-text column by its parsed ``timestamp_ntz``."""
-    return df.withColumns({n: parse_timestamp(col(n)) for n in names})
+def parse_time_columns(
+    df: DataFrame, names: Sequence[str], shapes: dict[str, str] | None = None
+) -> DataFrame:
+    """Replace each time-text column by its parsed ``timestamp_ntz``.
+
+    ``shapes`` gives a column its own accepted layout (see
+    :func:`~tablescrub.functions.timestamps.parse_timestamp`); the others use
+    the default shape.
+    """
+    shapes = shapes or {}
+    return df.withColumns(
+        {n: parse_timestamp(col(n), shapes.get(n, TIME_SHAPE)) for n in names}
+    )
 
 
 def add_clean_text(df: DataFrame, names: Sequence[str], suffix: str = CLEAN_SUFFIX) -> DataFrame:
@@ -94,14 +104,18 @@ def clean_orders(
     raw: DataFrame,
     time_columns: Sequence[str] = ORDER_TIME_COLUMNS,
     purchase_time: str = ORDER_PURCHASE_TIME,
+    time_shapes: dict[str, str] | None = None,
 ) -> Cleaned:
     """Remove exact copies, parse the times, add padded text copies, drop orders without a purchase time.
 
     Reports: ``duplicates`` (copies before and after deduplication) and
-    ``null_counts`` (per column, on the deduplicated raw text).
+    ``null_counts`` (per column, on the deduplicated raw text). ``time_shapes``
+    gives a time column its own accepted layout.
     """
     deduped = dedup_rows(raw)
-    parsed = add_clean_text(parse_time_columns(deduped, time_columns), time_columns)
+    parsed = add_clean_text(
+        parse_time_columns(deduped, time_columns, time_shapes), time_columns
+    )
     cleaned = parsed.where(col(purchase_time).isNotNull())
     duplicates = (
         shape_counts(raw).select(F.lit("raw").alias("stage"), "n_rows", "n_duplicate")
@@ -142,15 +156,16 @@ def clean_reviews(
     file_order: str = REVIEW_FILE_ORDER,
     validate: bool = True,
     sort: bool = True,
+    time_shapes: dict[str, str] | None = None,
 ) -> Cleaned:
     """Parse dates, cast the score strictly, drop comments, keep the first row per id, sort.
 
     With ``validate`` the score is checked over every row now, so a missing or
     infinite score raises even if only a count is asked for later. Report:
     ``null_counts`` per column after parsing (values that failed to parse
-    count as missing).
+    count as missing). ``time_shapes`` gives a date column its own layout.
     """
-    parsed = parse_time_columns(raw, time_columns)
+    parsed = parse_time_columns(raw, time_columns, time_shapes)
     scored = cast_int_column(parsed, score, validate=validate)
     narrow = drop_columns(scored, comment_columns)
     first = dedup_by_key(narrow, key, order_by=file_order)

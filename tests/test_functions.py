@@ -140,3 +140,17 @@ def test_parsing_agrees_with_a_plain_calendar_check(spark):
         expected = _python_parse(r.t)
         assert r.ts == expected, r.t
         assert r.s == (expected.strftime("%Y-%m-%d %H:%M:%S") if expected else None), r.t
+
+
+def test_a_column_can_accept_another_layout(spark):
+    from tablescrub.functions.timestamps import ISO_T_SHAPE
+    from tablescrub.plans.cleaning import parse_time_columns
+
+    # Made-up time texts in two layouts.
+    df = spark.createDataFrame(
+        [("2018-01-02T03:04:05", "2018-01-02T03:04:05"), ("2018-01-02 03:04:05", "2018-02-30T00:00:00")],
+        "a string, b string",
+    )
+    out = parse_time_columns(df, ["a", "b"], shapes={"b": ISO_T_SHAPE}).collect()
+    assert [r.a for r in out] == [None, dt.datetime(2018, 1, 2, 3, 4, 5)]
+    assert [r.b for r in out] == [dt.datetime(2018, 1, 2, 3, 4, 5), None]
