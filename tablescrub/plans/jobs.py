@@ -264,18 +264,22 @@ def translate_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per geolocation column: type, non-missing cells, table counts, coordinate summaries."""
     return quality.audit_geolocation(load_table(spark, source_dir, GEOLOCATION))
 
 
 def audit_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customers column: type, non-null cells, table counts, distinct and most frequent values."""
     return quality.audit_customers(load_table(spark, source_dir, CUSTOMERS))
 
 
 def audit_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order-line column: type, non-missing cells, first copies versus repeats, freight summary."""
     return quality.audit_order_items(load_table(spark, source_dir, ORDER_LINES))
 
 
 def audit_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payments column: type, non-missing cells, first copies versus repeats."""
     return quality.audit_payments(load_table(spark, source_dir, PAYMENTS))
 
 
