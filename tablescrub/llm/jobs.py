@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .contamination import benchmark_overlap
 from .language import fit_language_model, predict_language
+from .quality import with_quality
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -19,3 +21,22 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), predict_language(docs, model).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of words, symbols and repetition for every document, and whether it is worth keeping."""
+    return with_quality(read_table(spark, source_dir, "documents").select("doc_id", "text")).select("doc_id", "quality.*")
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, how many of its words repeat benchmark items, and a digest of these items' ids."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = benchmark_overlap(docs, read_table(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "overlap.n_words",
+        "overlap.n_hit",
+        F.size("overlap.items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
+        (F.col("overlap.n_hit") > 0).alias("contaminated"),
+    )
