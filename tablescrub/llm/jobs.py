@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from .contamination import benchmark_overlap
 from .language import fit_language_model, predict_language
+from .packing import pack_documents
 from .quality import with_quality
+from .tokens import tokenizer_definition
+
+#: The id put after each document's own.
+END_OF_DOCUMENT = 1
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -40,3 +45,11 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
         (F.col("overlap.n_hit") > 0).alias("contaminated"),
     )
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents as token ids in sequences of up to 2048, with a checksum for each piece."""
+    docs = read_table(spark, source_dir, "documents")
+    return pack_documents(docs, tokenizer_definition(), END_OF_DOCUMENT).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
