@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 import sys
+from array import array
 from types import ModuleType
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 #: Words that a worker remembers; from then on it starts anew.
 REMEMBERED_WORDS = 1_000_000
@@ -22,19 +22,36 @@ LONGEST_WORD = 40
 MARKS = ".,;:!?)]}#$%&*|\""
 
 
+class WordIds(dict):
+    """The ids of words as little-endian unsigned 32-bit integers; a word not yet met is encoded when asked for."""
+
+    def __init__(self, tokenizer):
+        super().__init__({"": b""})
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(MARKS)
+        if letters is not word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
+        elif word.isascii() and word.isalpha():  # only its case is changed before it meets the model
+            ids = array("I", [token.id for token in self.model.tokenize(word.lower())]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(word) <= LONGEST_WORD:
+            self[word] = ids
+        return ids
+
+
 class WordTokenizer:
-    """Encodes texts with a tokenizer file of the tokenizers library that drops white space.
+    """Encodes texts with a tokenizer file that lower-cases them, drops white space and parts letters from marks.
 
     ``closing`` is an id put after each text.
     """
 
     def __init__(self, definition: str, closing: int):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.closing = np.array([closing], "<u4").tobytes()
-        self.known: dict[str, bytes] = {"": b""}
+        self.closing = array("I", [closing]).tobytes()
+        self.known = WordIds(self.tokenizer)
 
     @classmethod
     def shared(cls, definition: str, closing: int) -> WordTokenizer:
@@ -46,39 +63,11 @@ class WordTokenizer:
         return module.tokenizer
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers, the closing id included."""
-        rows = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        """The ids of each text, the closing id included, as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        new = set().union(*rows).difference(self.known)
-        own = self.known if all(len(w) <= LONGEST_WORD for w in new) else dict(self.known)
-        self._learn(own, list(new))
-        found = [b"".join(map(own.__getitem__, row)) + self.closing for row in rows]
-        if own is not self.known:
-            self.known.update((w, own[w]) for w in new if len(w) <= LONGEST_WORD)
-        return found
-
-    def _learn(self, known: dict[str, bytes], words: list[str]) -> None:
-        """Letters and the marks after them are separate units to the tokenizer; many such units make one text."""
-        ended = {w: len(w.rstrip(MARKS)) for w in words}
-        ended = {w: n for w, n in ended.items() if 0 < n < len(w) and w[:n].isalpha()}
-        units = {w for w in words if w not in ended}.union(*((w[:n], w[n:]) for w, n in ended.items()))
-        units.difference_update(known)
-        other = [w for w in units if not w.isalpha()]
-        plain = [w for w in units if w.isalpha()]
-        parts = [plain[k : k + 64] for k in range(0, len(plain), 64)]
-        texts = [" ".join(part) for part in parts]
-        for part, encoding in zip(parts, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            ids, unit = np.array(encoding.ids, "<u4"), np.array(encoding.word_ids)
-            ends = np.flatnonzero(np.append(unit[1:] != unit[:-1], True)) + 1
-            if len(ends) != len(part):  # a letter whose lower case is more than a letter
-                other += part
-                continue
-            joined, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
-            known.update((w, joined[a:b]) for w, a, b in zip(part, bounds, bounds[1:]))
-        for word, encoding in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
-        known.update((w, known[w[:n]] + known[w[n:]]) for w, n in ended.items())
+            self.known = WordIds(self.tokenizer)
+        ids_of = self.known.__getitem__
+        return [b"".join(map(ids_of, (t or "").replace("\n", " ").split(" "))) + self.closing for t in texts]
 
 
 def tokenizer_definition(path: str | None = None) -> str:
