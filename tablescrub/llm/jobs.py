@@ -9,6 +9,7 @@ from .contamination import benchmark_overlap
 from .language import fit_language_model, predict_language
 from .packing import pack_documents
 from .quality import with_quality
+from .simhash import near_duplicates
 from .tokens import tokenizer_definition
 
 #: The id put after each document's own.
@@ -53,3 +54,9 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return pack_documents(docs, tokenizer_definition(), END_OF_DOCUMENT).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's SimHash and the smallest id among the documents it is a near copy of."""
+    found = near_duplicates(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
