@@ -10,6 +10,7 @@ from .language import fit_language_model, predict_language
 from .packing import pack_documents
 from .quality import with_quality
 from .simhash import near_duplicates
+from .substrings import remove_repeats
 from .tokens import tokenizer_definition
 
 #: The id put after each document's own.
@@ -60,3 +61,9 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash and the smallest id among the documents it is a near copy of."""
     found = near_duplicates(read_table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document has, and where these came from."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "text", F.col("removed").isNotNull().alias("repeats"), "repeats_of", "removed")
