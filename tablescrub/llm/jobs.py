@@ -12,6 +12,7 @@ from .quality import with_quality
 from .simhash import near_duplicates
 from .substrings import remove_repeats
 from .tokens import tokenizer_definition
+from .warc import read_archives, write_archives
 
 #: The id put after each document's own.
 END_OF_DOCUMENT = 1
@@ -67,3 +68,9 @@ def deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document has, and where these came from."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "text", F.col("removed").isNotNull().alias("repeats"), "repeats_of", "removed")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages written to web archives and read back, with equal pages stored once."""
+    archives = write_archives(read_table(spark, source_dir, "pages"))
+    return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
