@@ -12,10 +12,19 @@ from .quality import with_quality
 from .simhash import near_duplicates
 from .substrings import remove_repeats
 from .tokens import tokenizer_definition
+from .url_rules import ListedRule, judge_urls
 from .warc import read_archives, write_archives
 
 #: The id put after each document's own.
 END_OF_DOCUMENT = 1
+#: Hosts and sections whose pages are taken or left without looking further.
+LISTED_RULES = [
+    ListedRule("org", "/", "allow"),
+    ListedRule("example.org", "/es/", "block"),
+    ListedRule("example.org", "/en/1", "block"),
+    ListedRule("com", "/fr/", "allow"),
+    ListedRule("com", "/de/", "block"),
+]
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -74,3 +83,18 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """All pages written to web archives and read back, with equal pages stored once."""
     archives = write_archives(read_table(spark, source_dir, "pages"))
     return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked.
+
+    A page is labelled by the document it shows, whose number ends its path;
+    documents of low quality and toxic ones are bad.
+    """
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url")
+    number = F.regexp_extract("url", r"://[^?#]*/(\d+)(?:\.html)?/?(?:[?#]|$)", 1).try_cast("bigint")
+    labels = read_table(spark, source_dir, "labels").select(
+        F.col("doc_id").alias("number"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
+    )
+    labelled = pages.select("url", number.alias("number")).join(labels, "number").select("url", "bad")
+    return judge_urls(pages, labelled, LISTED_RULES).select("page_id", "host", "path", "rule", "verdict")
