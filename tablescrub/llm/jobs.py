@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .contamination import benchmark_overlap
+from .html_text import extract_text, fit_scores
 from .language import fit_language_model, predict_language
 from .packing import pack_documents
 from .quality import with_quality
@@ -98,3 +99,10 @@ def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     labelled = pages.select("url", number.alias("number")).join(labels, "number").select("url", "bad")
     return judge_urls(pages, labelled, LISTED_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page, without the markup and what surrounds it."""
+    pages = read_table(spark, source_dir, "pages")
+    found = pages.select("page_id", "url", extract_text("html", fit_scores(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
