@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import output_path
 from .contamination import benchmark_overlap
 from .html_text import extract_text, fit_scores
 from .language import fit_language_model, predict_language
@@ -12,6 +13,7 @@ from .packing import pack_documents
 from .quality import with_quality
 from .simhash import near_duplicates
 from .substrings import remove_repeats
+from .token_files import read_token_files, write_token_files
 from .tokens import tokenizer_definition
 from .url_rules import ListedRule, judge_urls
 from .warc import read_archives, write_archives
@@ -106,3 +108,10 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = read_table(spark, source_dir, "pages")
     found = pages.select("page_id", "url", extract_text("html", fit_scores(pages)).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def tokenised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents written as compressed token ids and read back, with a checksum for each."""
+    path = output_path(spark, "token-files")
+    write_token_files(read_table(spark, source_dir, "documents"), path, tokenizer_definition(), END_OF_DOCUMENT)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
