@@ -103,8 +103,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     @F.arrow_udf("text string, removed array<struct<start: bigint, stop: bigint>>, repeats_of array<bigint>")
     def cut(texts: pa.Array, repeated: pa.Array, firsts: pa.Array) -> pa.Array:
         rows = [
-            (None, None, None) if t is None else cut_repeats(t, dict(zip(own, first)), min_words)
-            for t, own, first in zip(texts.to_pylist(), repeated.to_pylist(), firsts.to_pylist())
+            cut_repeats(t.as_py(), dict(zip(own.as_py(), first.as_py())), min_words) if t.is_valid else (None, None, None)
+            for t, own, first in zip(texts, repeated, firsts)
         ]
         span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
         return struct_array(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that a task works on at once; a single longer text is taken whole.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: The bytes at which ``bytes.split()`` separates words.
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 

@@ -15,7 +15,7 @@ from types import ModuleType
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers; from then on it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Longer words are too rare to remember.
 LONGEST_WORD = 40
 #: Marks that may end a word and never are one unit with its letters.
