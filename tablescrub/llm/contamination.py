@@ -252,4 +252,4 @@ def _search(spark, windows: Windows):
         types = {"n_words": pa.int64(), "n_hit": pa.int64(), "spans": pa.list_(span), "items": pa.list_(pa.string())}
         return struct_array({name: pa.array([x[name] for x in found], kind) for name, kind in types.items()})
 
-    return search
+    return search.asNondeterministic()  # or a filter on the result would run it again

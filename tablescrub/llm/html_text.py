@@ -191,4 +191,4 @@ def extract_text(html: str | Column, inside: dict[str, float]) -> Column:
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(page or "", inside) for page in pages.to_pylist()], pa.string())
 
-    return extract(html)
+    return extract.asNondeterministic()(html)  # or its length would be taken of a second run

@@ -129,4 +129,4 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
             {"lang_pred": pa.array(names, pa.string()), "score": pa.array(np.concatenate([np.zeros(0), *scores]))}
         )
 
-    return predict(F.col(text))
+    return predict.asNondeterministic()(F.col(text))  # or a filter on the result would run it again

@@ -122,7 +122,7 @@ def quality(text: str | Column = "text", rules: LineRules = LineRules()) -> Colu
         found = {name: pa.array(values, pa.int64()) for name, values in zip(names, columns)}
         return struct_array(found | {"lost": pa.array(columns[5], pa.float64())})
 
-    return measure(raw(text))
+    return measure.asNondeterministic()(raw(text))  # or each use of a field could run it again
 
 
 def with_quality(docs: DataFrame, text: str = "text", rules: LineRules = LineRules()) -> DataFrame:

@@ -60,7 +60,7 @@ def simhash(text: str | Column = "text", shingle: int = 3) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t, shingle) for block in blocks(texts) for t in block.to_pylist()], pa.int64())
 
-    return compute(raw(text))
+    return compute.asNondeterministic()(raw(text))
 
 
 def _keys(bits: Column) -> Column:

@@ -131,7 +131,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .agg(F.collect_list(F.struct("digest", "first")).alias(own))
     )
     old = F.when(F.col(own).isNotNull(), F.col(text))
-    changed = keyed.join(repeats, doc, "left").withColumn(found, cut(raw(old), F.col(f"{own}.digest"), F.col(f"{own}.first")))
+    changed = keyed.join(repeats, doc, "left").withColumn(found, cut.asNondeterministic()(raw(old), F.col(f"{own}.digest"), F.col(f"{own}.first")))
     lost = F.col(f"{found}.removed").isNotNull()
     return changed.withColumns(
         {

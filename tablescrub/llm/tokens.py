@@ -14,8 +14,8 @@ from types import ModuleType
 
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers; from then on it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words that a worker remembers before it forgets those that it hasn't met since the last such time.
+REMEMBERED_WORDS = 200_000
 #: Longer words are too rare to remember.
 LONGEST_WORD = 40
 #: Marks that may end a word and never are one unit with its letters.
@@ -25,13 +25,15 @@ MARKS = ".,;:!?)]}#$%&*|\""
 class WordIds(dict):
     """The ids of words as little-endian unsigned 32-bit integers; a word not yet met is encoded when asked for."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer: Tokenizer, earlier: dict[str, bytes]):
         super().__init__({"": b""})
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.model, self.earlier = tokenizer, tokenizer.model, earlier
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(MARKS)
-        if letters is not word and letters.isalpha():
+        if word in self.earlier:
+            ids = self.earlier[word]
+        elif letters is not word and letters.isalpha():
             ids = self[letters] + self[word[len(letters) :]]
         elif word.isascii() and word.isalpha():  # only its case is changed before it meets the model
             ids = array("I", [token.id for token in self.model.tokenize(word.lower())]).tobytes()
@@ -51,7 +53,7 @@ class WordTokenizer:
     def __init__(self, definition: str, closing: int):
         self.tokenizer = Tokenizer.from_str(definition)
         self.closing = array("I", [closing]).tobytes()
-        self.known = WordIds(self.tokenizer)
+        self.known = WordIds(self.tokenizer, {})
 
     @classmethod
     def shared(cls, definition: str, closing: int) -> WordTokenizer:
@@ -65,7 +67,7 @@ class WordTokenizer:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, the closing id included, as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = WordIds(self.tokenizer)
+            self.known = WordIds(self.tokenizer, dict(self.known))
         ids_of = self.known.__getitem__
         return [b"".join(map(ids_of, (t or "").replace("\n", " ").split(" "))) + self.closing for t in texts]
 
