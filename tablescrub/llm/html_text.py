@@ -78,8 +78,9 @@ class PageParser(HTMLParser):
 
     @classmethod
     def parts_of(cls, html: str) -> list[Run | Tag]:
-        parser = cls()
-        parser.feed(html)
+        parser, last = cls(), html.rfind("<")
+        unfinished = re.match(r"<[a-zA-Z/!][^>]*$", html[last:]) if last >= 0 else None
+        parser.feed(html[:last] if unfinished else html)
         parser.close()
         return parser.parts
 

@@ -15,7 +15,7 @@ from types import ModuleType
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers before it forgets those that it hasn't met since the last such time.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
 #: Longer words are too rare to remember.
 LONGEST_WORD = 40
 #: Marks that may end a word and never are one unit with its letters.
