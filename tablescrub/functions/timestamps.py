@@ -14,11 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four-digit year, then one- or two-digit month, day, hour, minute and second,
-# with one space between date and time and nothing before or after.
-TIME_SHAPE = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# with one space between date and time and nothing before or after, not even a
+# final line break (which ``$`` would let pass).
+TIME_SHAPE = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 # Another accepted layout: ISO 8601 with a ``T`` between date and time.
-ISO_T_SHAPE = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+ISO_T_SHAPE = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 
 def parse_timestamp(text: Column, shape: str = TIME_SHAPE) -> Column:

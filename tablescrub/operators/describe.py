@@ -7,7 +7,8 @@ quartiles and maximum. Integer columns are summarised as doubles.
 
 Moments come from one aggregate over the wide table. Quartiles are either
 exact (:mod:`.quantiles`, distributed) or approximate with bounded rank error
-(``percentile_approx``, a mergeable sketch computed in the same single pass).
+(a mergeable KLL sketch computed in the same single pass, between whose ranks
+the quartiles are interpolated like the exact ones).
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from .quantiles import exact_quantiles
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("p25", "p50", "p75")
 
-# percentile_approx accuracy: the rank error is at most n / accuracy, here
-# 0.01% of the rows, well inside a one-percent rank bound.
-APPROX_ACCURACY = 10_000
+# Size parameter of the KLL sketches: columns of up to so many values are held
+# whole, and the rank error of longer ones is about 0.1% of the rows.
+SKETCH_K = 4096
+# Sketches take only constant ranks: they are asked for so many even steps.
+SKETCH_STEPS = 1000
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -42,6 +45,20 @@ def _value(df: DataFrame, name: str):
     return comparable_of(df, name).cast("double")
 
 
+def _sketch_quantile(values: Column, n: Column, q: float) -> Column:
+    """The quantile at level ``q`` of ``n`` sketched values, interpolated between neighbouring ranks.
+
+    ``values`` are the sketch's values at the ranks of :data:`SKETCH_STEPS`
+    even steps, which is as exact as ranks can be up to so many values.
+    """
+    at = F.lit(q) * (n - 1)
+    low, high = (
+        F.when(n > 0, F.get(values, F.round((rank + 0.5) / n * SKETCH_STEPS).cast("int")))
+        for rank in (F.floor(at), F.ceil(at))
+    )
+    return F.when(low == high, low).otherwise(low + (at - F.floor(at)) * (high - low))
+
+
 def _moments(df: DataFrame, names: Sequence[str], count_name: str, approx: bool) -> DataFrame:
     """One row per column: position, column_name and the moments (plus sketches if ``approx``)."""
     aggs = []
@@ -55,10 +72,13 @@ def _moments(df: DataFrame, names: Sequence[str], count_name: str, approx: bool)
             F.max(v).alias(f"max{i}"),
         ]
         if approx:
-            aggs.append(
-                F.percentile_approx(v, list(QUARTILES), APPROX_ACCURACY).alias(f"q{i}")
-            )
+            aggs.append(F.kll_sketch_agg_double(v, F.lit(SKETCH_K)).alias(f"q{i}"))
     stats = df.agg(*aggs)
+    if approx:
+        ranks = F.array(*[F.lit(k / SKETCH_STEPS) for k in range(SKETCH_STEPS + 1)])
+        stats = stats.withColumns(
+            {f"q{i}": F.when(F.col(f"n{i}") > 0, F.kll_sketch_get_quantile_double(f"q{i}", ranks)) for i in range(len(names))}
+        )
     fields = []
     for i, n in enumerate(names):
         parts = [
@@ -71,7 +91,10 @@ def _moments(df: DataFrame, names: Sequence[str], count_name: str, approx: bool)
             F.col(f"max{i}").alias("max"),
         ]
         if approx:
-            parts += [F.col(f"q{i}")[j].alias(q) for j, q in enumerate(QUARTILE_NAMES)]
+            parts += [
+                _sketch_quantile(F.col(f"q{i}"), F.col(f"n{i}"), p).alias(name)
+                for p, name in zip(QUARTILES, QUARTILE_NAMES)
+            ]
         fields.append(F.struct(*parts))
     return stats.select(F.inline(F.array(*fields)))
 
@@ -92,8 +115,8 @@ def describe_numeric(
 ) -> DataFrame:
     """One row per numeric column: count, mean, std, min, p25, p50, p75, max.
 
-    ``exact=False`` takes the quartiles from ``percentile_approx`` with rank
-    error below 0.01% of the rows, in the same pass as the moments; use it for
+    ``exact=False`` takes the quartiles from a sketch with a rank error of
+    about 0.1% of the rows, in the same pass as the moments; use it for
     very large columns where an exact answer is not needed.
     """
     names = list(numeric_columns(df) if columns is None else columns)

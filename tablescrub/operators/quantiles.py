@@ -1,51 +1,29 @@
-"""Exact quantiles by linear interpolation, without holding a large column in one task.
+"""Exact quantiles by linear interpolation, without holding a column in one task.
 
 The quantile at level q of n sorted values is the value at 0-based position
 q(n - 1), interpolated between the two closest ranks (1, 2, 3, 10 gives 1.75,
 2.5 and 4.75 at the quartiles).
 
-Spark's built-in ``percentile`` keeps a map of every distinct value of a group
-in one task. That is fine for a group with a bounded number of distinct
-values, and it is one aggregate pass. So each group is first sized with a
-HyperLogLog sketch (one cheap pass, fixed-size state):
-
-- groups with at most ``max_task_values`` distinct values use ``percentile``;
-- larger groups use rank selection over a range-partitioned table of
-  (value, count) pairs: partitions are totalled (one small row per partition),
-  the totals give each partition's first rank, and only the partitions that
-  hold a wanted rank run a running count. No task sees a whole column.
-
-The range-partitioned table is checkpointed to the session's checkpoint
-folder, because the partition numbers found in the totals pass must refer to
-the same partitions in the selection pass.
+Values are first counted per group, each task adding up its own rows, and the
+counts are written in ranges of (group, value). Totals per range, a small
+table, say which ranges hold the wanted ranks; only these are counted through.
+Every group goes this way, whatever its size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
-
-# Largest number of distinct values a group may have for its quantiles to be
-# computed by one task (Spark keeps about 100 bytes per distinct value).
-MAX_TASK_VALUES = 500_000
+from ..functions.missing import col
+from ..session import output_path
 
-# Sketch size (log2 of registers) for sizing groups: about 1.6% error.
-SIZE_SKETCH_LG_K = 12
 
-
-def _group_match(groups: Sequence[str], keys: Sequence[tuple]) -> Column:
-    cond = F.lit(False)
-    for key in keys:
-        term = F.lit(True)
-        for g, v in zip(groups, key):
-            term = term & (F.col(g) == F.lit(v))
-        cond = cond | term
-    return cond
+def _inside(wanted: Column) -> Column:
+    """The wanted ranks from ``start`` up to, not including, ``stop``."""
+    return F.filter(wanted, lambda w: (w["rank"] >= F.col("start")) & (w["rank"] < F.col("stop")))
 
 
 def exact_quantiles(
@@ -54,119 +32,60 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    max_task_values: int = MAX_TASK_VALUES,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Per group, the exact quantiles of ``value`` at ``probs``, as double columns ``names``.
 
     ``values`` holds one row per observation; ``NULL`` values are skipped and
-    groups without values give no row. The sizing pass runs now; the returned
-    DataFrame is lazy.
+    groups without values give no row. Missing group keys form a group. The
+    counting pass runs now; the returned DataFrame is lazy.
     """
-    groups = list(groups)
-    x = values.select(*groups, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
+    spark = values.sparkSession
+    path = output_path(spark, "value_counts")
+    # A struct compares its fields null-safely, so a missing key joins like any other.
+    key = F.struct(*[col(g).alias(f"k{i}") for i, g in enumerate(groups)], F.lit(0).alias("all"))
+    counts = (
+        values.select(key.alias("key"), col(value).cast("double").alias("value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("key", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    sizes = (
-        x.groupBy(*groups)
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("_v"), SIZE_SKETCH_LG_K)).alias("_d"))
-        .collect()
+    ranged = counts.repartitionByRange("key", "value").withColumn("part", F.spark_partition_id())
+    ranged.write.parquet(path)
+    ranged = spark.read.parquet(path)
+
+    by_key = Window.partitionBy("key")
+    so_far = by_key.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = (
+        ranged.groupBy("key", "part")
+        .agg(F.sum("n").alias("n"))
+        .select("key", "part", F.sum("n").over(so_far).alias("stop"), F.sum("n").over(by_key).alias("total"), "n")
+        .withColumn("start", F.col("stop") - F.col("n"))
     )
-    # The estimate is within a few percent; leave a margin before trusting the bound.
-    small = [tuple(r[g] for g in groups) for r in sizes if r["_d"] * 1.1 <= max_task_values]
-    large = [tuple(r[g] for g in groups) for r in sizes if r["_d"] * 1.1 > max_task_values]
-    parts = []
-    if small:
-        subset = x if not large else x.where(_group_match(groups, small))
-        pct = subset.groupBy(*groups).agg(F.percentile("_v", list(probs)).alias("_q"))
-        parts.append(pct.select(*groups, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
-    if large:
-        parts.append(
-            _rank_selection(
-                x.where(_group_match(groups, large)), groups, probs, names, num_partitions
+    wanted = []
+    for i, q in enumerate(probs):
+        at = F.lit(float(q)) * (F.col("total") - 1)
+        for upper, rank in ((False, F.floor(at)), (True, F.ceil(at))):
+            wanted.append(
+                F.struct(F.lit(i).alias("i"), F.lit(upper).alias("upper"), rank.alias("rank"), (at - F.floor(at)).alias("rest"))
             )
-        )
-    if not parts:
-        # No group has a value: an empty result with the right columns.
-        return x.groupBy(*groups).agg(*[F.lit(None).cast("double").alias(n) for n in names])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+    needed = parts.select("key", "part", "start", _inside(F.array(*wanted)).alias("wanted")).where(F.size("wanted") > 0)
 
-def _rank_selection(
-    x: DataFrame,
-    groups: list[str],
-    probs: Sequence[float],
-    names: Sequence[str],
-    num_partitions: int | None,
-) -> DataFrame:
-    """Quantiles of large groups by rank selection over range partitions."""
-    spark = x.sparkSession
-    # As many ranges as the input has partitions (at least the shuffle
-    # setting), so a range holds about one input partition's distinct values.
-    shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = num_partitions or max(shuffle_parts, x.rdd.getNumPartitions())
-    checkpoint_root(spark)
-    counted = x.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = (
-        counted.repartitionByRange(parts, *groups, "_v")
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    totals = ranged.groupBy(*groups, "_pid").agg(F.sum("_c").alias("_pc")).collect()
-
-    # Per group: partitions in range order, their first ranks, and the total.
-    by_group: dict[tuple, list[tuple[int, int]]] = {}
-    for r in totals:
-        by_group.setdefault(tuple(r[g] for g in groups), []).append((r["_pid"], r["_pc"]))
-    targets = []  # (group..., pid, rank within partition, level, side)
-    levels = []  # (group..., level, fraction)
-    for key, plist in by_group.items():
-        plist.sort()
-        n = sum(c for _, c in plist)
-        starts = []
-        acc = 0
-        for pid, c in plist:
-            starts.append((pid, acc, c))
-            acc += c
-        for i, p in enumerate(probs):
-            pos = p * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            levels.append((*key, i, pos - lo))
-            for side, rank in (("lo", lo), ("hi", hi)):
-                for pid, start, c in starts:
-                    if start <= rank < start + c:
-                        targets.append((*key, pid, rank - start, i, side))
-                        break
-
-    group_types = ", ".join(f"{g} {x.schema[g].dataType.simpleString()}" for g in groups)
-    target_df = spark.createDataFrame(
-        targets, f"{group_types}, _pid int, _r long, _i int, _side string"
-    )
-    level_df = spark.createDataFrame(levels, f"{group_types}, _i int, _frac double")
-
-    # Only rows of partitions holding a wanted rank take part; at most two per
-    # level and group, so the broadcast tables are bounded by the group count.
-    needed = ranged.join(
-        F.broadcast(target_df.select(*groups, "_pid").distinct()), on=[*groups, "_pid"]
-    )
-    within = Window.partitionBy(*groups, "_pid").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = needed.withColumn("_end", F.sum("_c").over(within)).withColumn(
-        "_start", F.col("_end") - F.col("_c")
-    )
-    hits = local.join(F.broadcast(target_df), on=[*groups, "_pid"]).where(
-        (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end"))
-    )
-    picked = hits.groupBy(*groups, "_i").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi"),
+    within = Window.partitionBy("key", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = (
+        ranged.join(needed, ["key", "part"])
+        .withColumn("stop", F.col("start") + F.sum("n").over(within))
+        .withColumn("start", F.col("stop") - F.col("n"))
     )
-    q = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    joined = picked.join(F.broadcast(level_df), on=[*groups, "_i"]).withColumn("_q", q)
-    return joined.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)]
+    found = counted.select("key", "value", F.inline(_inside(F.col("wanted"))))
+    ends = found.groupBy("key").agg(
+        *[
+            F.max(F.when((F.col("i") == i) & (F.col("upper") == upper), F.col(field))).alias(f"{name}{i}")
+            for i in range(len(probs))
+            for name, upper, field in (("low", False, "value"), ("high", True, "value"), ("rest", True, "rest"))
+        ]
     )
+    quantiles = []
+    for i, name in enumerate(names):
+        low, high = F.col(f"low{i}"), F.col(f"high{i}")
+        quantiles.append(F.when(low == high, low).otherwise(low + F.col(f"rest{i}") * (high - low)).alias(name))
+    return ends.select(*[F.col("key")[f"k{i}"].alias(g) for i, g in enumerate(groups)], *quantiles)

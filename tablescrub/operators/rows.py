@@ -111,9 +111,7 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str] | str, order_by: str) -> Dat
     keys = [keys] if isinstance(keys, str) else list(keys)
     check_columns(df, [*keys, order_by])
     first = _first_per_key(df, keys, order_by)
-    return first.select(*[F.col(f"_first.{n}").alias(n) for n in df.columns]).select(
-        *[col(n) for n in df.columns]
-    )
+    return first.select(*[F.col("_first").getField(n).alias(n) for n in df.columns])
 
 
 def _salt_count(df: DataFrame) -> int:

@@ -15,11 +15,15 @@ target's keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.missing import col
+from ..session import output_path
+from .output import write_table
 
 # Largest number of batch keys broadcast to the scan of the target.
 BROADCAST_MAX_KEYS = 1_000_000
@@ -32,6 +36,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _renamed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only the keys of ``df``, under names of their own."""
+    return df.select(*[col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+
+
+def _same(keys: Sequence[str]) -> Column:
+    """Whether a row has the keys of a :func:`_renamed` one."""
+    return reduce(and_, [col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
+
+
 def merge_new_keys(
     spark: SparkSession,
     target_path: str,
@@ -41,21 +55,21 @@ def merge_new_keys(
 ) -> DataFrame:
     """Insert the rows of ``batch`` whose key is not in the target yet; return the target.
 
-    ``batch`` must already hold one row per key (a cleaned batch). The first
-    batch creates the target.
+    ``batch`` must already hold one row per key (a cleaned batch); it is
+    written once, so its cleaning runs once. Missing keys equal each other.
+    The first batch creates the target.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not _exists(spark, target_path):
         batch.write.mode("errorifexists").parquet(target_path)
         return spark.read.parquet(target_path)
     target = spark.read.parquet(target_path)
-    batch_keys = batch.select(*[col(k) for k in keys])
+    batch = write_table(batch, output_path(spark, "merge_batch"))
+    batch_keys = _renamed(batch, keys)
     if batch_keys.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
-        held = target.select(*[col(k) for k in keys]).join(
-            F.broadcast(batch_keys), on=keys, how="left_semi"
-        )
-        unseen = batch.join(held.distinct(), on=keys, how="left_anti")
+        held = target.join(F.broadcast(batch_keys), _same(keys), "left_semi")
+        unseen = batch.join(_renamed(held, keys).distinct(), _same(keys), "left_anti")
     else:
-        unseen = batch.join(target.select(*[col(k) for k in keys]), on=keys, how="left_anti")
+        unseen = batch.join(_renamed(target, keys), _same(keys), "left_anti")
     unseen.select(*target.columns).write.mode("append").parquet(target_path)
     return spark.read.parquet(target_path)

@@ -109,7 +109,7 @@ def start_clean_reviews(
     rest = [n for n in narrow.columns if n != REVIEW_FILE_ORDER]
     packed = F.struct(col(REVIEW_FILE_ORDER).alias(REVIEW_FILE_ORDER), *[col(n) for n in rest])
     kept = narrow.groupBy(REVIEW_ID).agg(F.min(packed).alias("_first"))
-    rows = kept.select(*[F.col(f"_first.{n}").alias(n) for n in narrow.columns])
+    rows = kept.select(*[F.col("_first").getField(n).alias(n) for n in narrow.columns])
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
@@ -125,7 +125,7 @@ def read_clean_reviews(spark: SparkSession, output_dir: str) -> DataFrame:
     rest = [n for n in columns if n != REVIEW_FILE_ORDER]
     packed = F.struct(col(REVIEW_FILE_ORDER).alias(REVIEW_FILE_ORDER), *[col(n) for n in rest])
     first = changes.groupBy(REVIEW_ID).agg(F.min(packed).alias("_first"))
-    return first.select(*[F.col(f"_first.{n}").alias(n) for n in columns])
+    return first.select(*[F.col("_first").getField(n).alias(n) for n in columns])
 
 
 def start_geolocation_audit(

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+
 from tablescrub.operators import (
     attach_lookup,
     dedup_by_key,
@@ -73,24 +74,40 @@ def test_describe_one_value_and_no_value(spark):
     assert all(empty[c] is None for c in ("mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
-def test_exact_quantiles_large_path_matches_brute_force(spark):
+def test_exact_quantiles_match_brute_force_in_groups_of_any_size(spark):
     rng = random.Random(7)
     values = [rng.choice([0.0, 0.0, 0.0, rng.uniform(-50, 50)]) for _ in range(3000)]
-    rows = [("g1", v) for v in values] + [("g2", float(i)) for i in range(11)]
+    groups = {"g1": values, "g2": [float(i) for i in range(11)], None: [1.0, math.inf, math.inf, math.inf], "one": [4.0]}
+    rows = [(g, v) for g, vals in groups.items() for v in vals] + [("none", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
     names = [f"q{i}" for i in range(len(probs))]
-    for bound in (0, 10**9):
-        got = {
-            r.g: [r[n] for n in names]
-            for r in exact_quantiles(df, ["g"], "x", probs, names, max_task_values=bound).collect()
-        }
-        for g, vals in (("g1", values), ("g2", [float(i) for i in range(11)])):
-            s = sorted(vals)
-            for p, q in zip(probs, got[g]):
-                pos = p * (len(s) - 1)
-                lo, hi = math.floor(pos), math.ceil(pos)
-                assert math.isclose(q, s[lo] + (pos - lo) * (s[hi] - s[lo]), abs_tol=1e-9)
+    got = {r.g: [r[n] for n in names] for r in exact_quantiles(df, ["g"], "x", probs, names).collect()}
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        s = sorted(vals)
+        for p, q in zip(probs, got[g]):
+            pos = p * (len(s) - 1)
+            lo, hi = s[math.floor(pos)], s[math.ceil(pos)]
+            assert math.isclose(q, lo if lo == hi else lo + (pos % 1) * (hi - lo), abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("n", [1, 2, 4, 50, 30_000])
+def test_approximate_quartiles_stay_within_one_percent_of_the_rows(spark, n):
+    values = sorted(random.Random(n).expovariate(0.1) for _ in range(n))
+    row = describe_numeric(spark.createDataFrame([(v,) for v in values], "x double"), exact=False).first()
+
+    def exact(level):
+        pos = min(max(level, 0), 1) * (n - 1)
+        return values[math.floor(pos)] + (pos % 1) * (values[math.ceil(pos)] - values[math.floor(pos)])
+
+    for q, found in zip((0.25, 0.5, 0.75), (row.p25, row.p50, row.p75)):
+        assert exact(q - 0.01) - 1e-9 <= found <= exact(q + 0.01) + 1e-9
+
+
+def test_first_row_per_key_takes_names_with_dots(spark):
+    df = spark.createDataFrame([(1, 2, "b"), (1, 1, "a")], "`a.b` int, n int, `c d` string")
+    assert [tuple(r) for r in dedup_by_key(df, "a.b", "n").collect()] == [(1, 1, "a")]
 
 
 def test_text_summary_breaks_ties_by_smallest_value(spark):

@@ -78,12 +78,12 @@ def test_merge_keeps_first_row_per_key_and_is_idempotent(spark, max_keys):
     from tablescrub.plans.upsert import merge_new_keys
 
     target = tempfile.mkdtemp(prefix="tablescrub-merge-") + "/target"
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "id string, pos long")
-    second = spark.createDataFrame([("b", 9), ("c", 3)], "id string, pos long")
+    first = spark.createDataFrame([("a", 1), ("b", 2), (None, 4)], "id string, pos long")
+    second = spark.createDataFrame([("b", 9), ("c", 3), (None, 5)], "id string, pos long")
     merge_new_keys(spark, target, first, "id", max_keys)
     merge_new_keys(spark, target, second, "id", max_keys)
     again = merge_new_keys(spark, target, second, "id", max_keys)
-    assert sorted(tuple(r) for r in again.collect()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert sorted(map(tuple, again.collect()), key=str) == [("a", 1), ("b", 2), ("c", 3), (None, 4)]
 
 
 def test_schema_check_lists_every_unusable_column(spark, tables_dir):
