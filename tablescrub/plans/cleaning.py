@@ -2,9 +2,8 @@
 
 Each pipeline is a pure function from a raw DataFrame to a :class:`Cleaned`
 result: the cleaned table plus report DataFrames (stage counts, null counts).
-Nothing runs until a report or the table is used; :func:`write_cleaned` saves
-the table and reports under one folder and reads the table back, so later
-steps start from the written files instead of recomputing the cleaning.
+Nothing runs until a report or the table is used; the runs in :mod:`.runs`
+write the table and its reports.
 
 Step order matters and follows the cleaning rules:
 

@@ -7,8 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from .cleaning import Cleaned
-
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return the table read back.
@@ -20,20 +18,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_cleaned(cleaned: Cleaned, path: str) -> Cleaned:
-    """Write the table to ``<path>/table`` and each report to ``<path>/<report>``.
-
-    The returned result holds the read-back table and reports; its last stage
-    is the written table, so stage counts do not redo the cleaning.
-    """
-    table = write_table(cleaned.table, f"{path}/table")
-    reports = {name: write_table(r, f"{path}/{name}") for name, r in cleaned.reports.items()}
-    stages = list(cleaned.stages)
-    if stages:
-        stages[-1] = (stages[-1][0], table)
-    return Cleaned(table=table, reports=reports, stages=stages)
-
-
 def write_tables(tables: dict[str, DataFrame], paths: dict[str, str]) -> dict[str, DataFrame]:
     """Write independent tables as concurrent Spark jobs; return them read back.
 

@@ -124,7 +124,7 @@ def run_quality(
             tasks[name] = partial(_audit_and_write, audit, tables[name], f"{out_dir}/audit_{name}")
     for name, run in CLEANERS.items():
         if name in tables:
-            tasks[name] = partial(run, tables[name], f"{out_dir}/clean_{name}", name)
+            tasks[name] = partial(run, tables[name], f"{out_dir}/clean_{name}", name, count_duplicates=True)
     session = next(iter(tables.values())).sparkSession
     wrap = inheritable_thread_target(session)
     with ThreadPoolExecutor(max_workers=parallel or max(1, len(tasks))) as pool:

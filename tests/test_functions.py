@@ -154,3 +154,11 @@ def test_a_column_can_accept_another_layout(spark):
     out = parse_time_columns(df, ["a", "b"], shapes={"b": ISO_T_SHAPE}).collect()
     assert [r.a for r in out] == [None, dt.datetime(2018, 1, 2, 3, 4, 5)]
     assert [r.b for r in out] == [dt.datetime(2018, 1, 2, 3, 4, 5), None]
+
+
+def test_a_line_break_after_a_time_is_not_a_time(spark):
+    from tablescrub.functions.timestamps import parse_timestamp, parses
+
+    rows = [("2018-01-02 03:04:05",), ("2018-01-02 03:04:05\n",), ("2018-01-02 03:04:05\r\n",), ("\n2018-01-02 03:04:05",)]
+    df = spark.createDataFrame(rows, "t string").select(parse_timestamp(F.col("t")).isNotNull(), parses(F.col("t")))
+    assert [tuple(r) for r in df.collect()] == [(True, True)] + [(False, False)] * 3
