@@ -44,7 +44,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts of words, symbols and repetition for every document, and whether it is worth keeping."""
+    """Counts of words, symbols and repetition for every document, whether it is worth keeping, and its cleaned text."""
     return with_quality(read_table(spark, source_dir, "documents").select("doc_id", "text")).select("doc_id", "quality.*")
 
 

@@ -80,17 +80,21 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def judge(text: bytes, rules: LineRules) -> tuple[int, int, int, int, int, float]:
-    """Words, their characters, symbols, repeated lines, repeated words, and the part of the text in failed lines."""
+def judge(text: bytes, rules: LineRules) -> tuple[int, int, int, int, int, float, bytes]:
+    """Words, their characters, symbols, repeated lines, repeated words, the part in failed lines, the text without these."""
     words = text.split()
     seen: set[bytes] = set()
     repeated, total, failed = 0, 0, 0
+    left: list[bytes] = []
     for line in text.split(b"\n"):
         if line.strip():
             repeated += line in seen
             seen.add(line)
             total += len(line)
-            failed += 0 if line_passes(line, rules) else len(line)
+            if not line_passes(line, rules):
+                failed += len(line)
+                continue
+        left.append(line)
     return (
         len(words),
         len(text.translate(None, WHITE_SPACE + CONTINUATION_BYTES)),
@@ -98,6 +102,7 @@ def judge(text: bytes, rules: LineRules) -> tuple[int, int, int, int, int, float
         repeated,
         repeated_words(words),
         failed / total if total else 0.0,
+        b"\n".join(left) if failed else text,
     )
 
 
@@ -108,19 +113,26 @@ def quality(text: str | Column = "text", rules: LineRules = LineRules()) -> Colu
     word that equal an earlier line; ``n_repeat_words`` counts the words in
     three-word windows found more than once. ``base_failed`` is true under 50
     words or if over half of the words are repeated; ``lost`` is the part of
-    the text in lines that fail the line rules. ``kept`` needs both to be in
-    order. A null or empty text has no words and isn't kept.
+    the text in lines that fail the line rules, and ``cleaned_text`` the text
+    without these lines, all others unchanged. ``kept`` needs both to be in
+    order. A null or empty text has no words and isn't kept; the counts are
+    those of the whole text.
     """
 
     @F.arrow_udf(
-        "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, lost double"
+        "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, lost double, "
+        "cleaned_text string"
     )
     def measure(texts: pa.Array) -> pa.Array:
-        rows = [judge(t or b"", rules) for block in blocks(texts) for t in block.to_pylist()]
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-        columns = list(zip(*rows)) or [[]] * 6
-        found = {name: pa.array(values, pa.int64()) for name, values in zip(names, columns)}
-        return struct_array(found | {"lost": pa.array(columns[5], pa.float64())})
+
+        def judged(block: list[bytes | None]) -> pa.StructArray:
+            columns = list(zip(*(judge(t or b"", rules) for t in block))) or [[]] * 7
+            found = {name: pa.array(values, pa.int64()) for name, values in zip(names, columns)}
+            cleaned = pa.array([None if t is None else c for t, c in zip(block, columns[6])], pa.binary())
+            return struct_array(found | {"lost": pa.array(columns[5], pa.float64()), "cleaned_text": cleaned.view(pa.string())})
+
+        return pa.concat_arrays([judged(block.to_pylist()) for block in blocks(texts)] or [judged([])])
 
     return measure.asNondeterministic()(raw(text))  # or each use of a field could run it again
 

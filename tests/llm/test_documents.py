@@ -164,6 +164,22 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert {*range(16), 21, 102} <= kept and not kept & {16, 17, 18, 19, 20, 100, 101, 103}
 
 
+def test_failed_lines_go_and_all_others_stay_unchanged(spark):
+    # Invented text with a menu, a notice and a line of symbols.
+    first, second = prose(1, 60), f"  {prose(2, 40)} \r"
+    texts = [
+        f"Home | News | Sports | Contact | About\n{first}\n\n{second}\nAll rights reserved.\n### $$$ ###\nÜnï.\n",
+        f"{first}\n\n{second}\n",
+        "Home | News | Sports | Contact | About",
+        "",
+        None,
+    ]
+    rows = with_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    cleaned = {r.doc_id: r.quality.cleaned_text for r in rows}
+    assert cleaned == {0: f"{first}\n\n{second}\nÜnï.\n", 1: texts[1], 2: "", 3: "", 4: None}
+    assert [r.text for r in sorted(rows)] == texts
+
+
 def test_language_of_unseen_texts(spark, no_docs):
     # Invented sentences in two made-up languages with different letters.
     rows = [(k, prose(k, 40), "one") for k in range(30)]
