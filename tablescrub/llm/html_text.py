@@ -34,11 +34,14 @@ APART = set(
     "aside button canvas dialog fieldset footer form head iframe menu nav noscript object option script select style "
     "svg template textarea title".split()
 )
-#: Words in an element's class or id that say the same of it.
+#: Words in an element's class or id that say the same of it, but not ``has-sidebar``, which says what the element holds.
 APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|navbar|navigation|newsletter"
+    r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-])"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|navbar|navigation|newsletter"
     r"|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_-])"
 )
+#: Elements that hold the article, whatever their class or id says about the page.
+AROUND = set("html body main article".split())
 #: The score of words and the cost of tags of a kind that labelled pages don't have.
 UNKNOWN = 0.5
 #: Stands for every labelled page among the kinds.
@@ -95,7 +98,7 @@ class PageParser(HTMLParser):
         if tag == "br":
             self.parts.append(Run(" ", kind, in_article, apart))
         if tag not in VOID:
-            apart = apart or tag in APART or bool(APART_NAMES.search(names))
+            apart = apart or tag in APART or (tag not in AROUND and bool(APART_NAMES.search(names)))
             self.open.append((tag, kind, in_article or tag == "article", apart))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

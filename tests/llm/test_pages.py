@@ -90,3 +90,12 @@ def test_main_text_with_and_without_article_mark(spark):
     odd = spark.createDataFrame([(PAGE.format("article"),), (None,), ("",), ("<p",), ("<nav>Menu</nav>",)], "html string")
     assert [r[0] for r in odd.select(extract_text("html", scores)).collect()] == [TEXT, "", "", "", ""]
     assert fit_scores(pages.limit(0)) == {}
+
+
+def test_names_of_the_page_and_its_article_hide_nothing(spark):
+    scores = fit_scores(spark.createDataFrame([(PAGE.format("article"),)] * 5, "html string"))
+    page = PAGE.replace("<html>", '<html class="no-banner">').replace("<body>", '<body class="has-sidebar">')
+    for tag in ("article", "main"):
+        marked = page.replace("<{0}>", f'<{tag} class="post comments-open">').replace("</{0}>", f"</{tag}>")
+        assert main_text(marked, scores) == TEXT
+    assert main_text(PAGE.format('div class="with-sidebar"').replace('/div class="with-sidebar"', "/div"), scores) == TEXT
