@@ -6,8 +6,11 @@ which one linear scan finds. The scores come from labelled pages, those that
 mark their article with an ``<article>`` element: a word scores the share of
 words in elements of its kind that are article text, and a tag costs the
 share of its kind that stands outside of articles, so that menus and footers
-can't pay for their own markup. Pages without such a mark are judged by the
-same scores.
+can't pay for their own markup. What stands in menus and the like is a kind of
+its own, so that the lists and links of an article don't cost what theirs do.
+In an element that a page marks as its article all words count fully and tags
+cost nothing. Pages without such a mark are judged by the learned scores; there
+a list of short items at an article's edge stays if marked articles have lists.
 """
 
 from __future__ import annotations
@@ -44,9 +47,11 @@ APART_NAMES = re.compile(
 AROUND = set("html body main article".split())
 #: The score of words and the cost of tags of a kind that labelled pages don't have.
 UNKNOWN = 0.5
+#: Put before the kinds of what stands in an element apart from the article.
+IN_APART = "~"
 #: Stands for every labelled page among the kinds.
 ALL_PAGES = " pages"
-#: What any tag costs at least.
+#: What any tag outside of a marked article costs at least.
 LEAST_COST = 0.05
 #: A tag that only stands outside of articles costs as much as so many words of article text.
 OUTSIDE_COST = 5.0
@@ -94,9 +99,9 @@ class PageParser(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id")).lower()
         kind = f"{tag}.{names}" if names else tag
         _, _, in_article, apart = self._around()
-        self.parts.append(Tag(kind, in_article, tag not in INLINE))
+        self.parts.append(Tag(IN_APART * apart + kind, in_article, tag not in INLINE))
         if tag == "br":
-            self.parts.append(Run(" ", kind, in_article, apart))
+            self.parts.append(Run(" ", IN_APART * apart + kind, in_article, apart))
         if tag not in VOID:
             apart = apart or tag in APART or (tag not in AROUND and bool(APART_NAMES.search(names)))
             self.open.append((tag, kind, in_article or tag == "article", apart))
@@ -112,11 +117,12 @@ class PageParser(HTMLParser):
         if at is not None:
             kind = self.open[at][1]
             del self.open[at:]
-        self.parts.append(Tag(f"/{kind}", self._around()[2], tag not in INLINE))
+        _, _, in_article, apart = self._around()
+        self.parts.append(Tag(f"{IN_APART * apart}/{kind}", in_article, tag not in INLINE))
 
     def handle_data(self, data: str) -> None:
         _, kind, in_article, apart = self._around()
-        self.parts.append(Run(data, kind, in_article, apart))
+        self.parts.append(Run(data, IN_APART * apart + kind, in_article, apart))
 
 
 def best_region(parts: list[Run | Tag], inside: dict[str, float]) -> tuple[int, int]:
@@ -128,9 +134,9 @@ def best_region(parts: list[Run | Tag], inside: dict[str, float]) -> tuple[int,
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for at, part in enumerate(parts):
         if isinstance(part, Tag):
-            total -= LEAST_COST + OUTSIDE_COST * (1 - share(part.kind))
+            total -= 0 if part.in_article else LEAST_COST + OUTSIDE_COST * (1 - share(part.kind))
         elif not part.apart:
-            total += share(part.kind) * len(part.text.split())
+            total += (1 if part.in_article else share(part.kind)) * len(part.text.split())
         if total <= 0:
             total, start = 0.0, at + 1
         elif total > best:

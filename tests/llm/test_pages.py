@@ -99,3 +99,14 @@ def test_names_of_the_page_and_its_article_hide_nothing(spark):
         marked = page.replace("<{0}>", f'<{tag} class="post comments-open">').replace("</{0}>", f"</{tag}>")
         assert main_text(marked, scores) == TEXT
     assert main_text(PAGE.format('div class="with-sidebar"').replace('/div class="with-sidebar"', "/div"), scores) == TEXT
+
+
+def test_short_lists_at_the_edges_of_an_article_stay(spark):
+    items = "".join(f"<li><a href=/>{word}</a></li>" for word in ("Salt", "Flour", "Water", "Yeast", "Oil"))
+    body = PAGE.replace("<{0}>", f"<{{0}}><ul>{items}</ul>").replace("<form>", f"<ul>{items}</ul><form>")
+    menus = spark.createDataFrame([(PAGE.format("article"),)] * 5, "html string")
+    lists = spark.createDataFrame([(body.format("article"),)] * 5, "html string")
+    text = "\n".join(["Salt\nFlour\nWater\nYeast\nOil"] * 2).replace("Oil\nSalt", f"Oil\n{TEXT}\nSalt")
+    assert main_text(body.format("article"), fit_scores(menus)) == text
+    assert main_text(body.format("section"), fit_scores(lists)) == text
+    assert main_text(PAGE.format("section"), fit_scores(lists)) == TEXT
