@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablescrub.llm.contamination import benchmark_overlap
 from tablescrub.llm.language import UNDETERMINED, fit_language_model, predict_language
 from tablescrub.llm.packing import pack_documents
-from tablescrub.llm.simhash import near_duplicates
+from tablescrub.llm.simhash import near_duplicates, simhash
 from tablescrub.llm.substrings import remove_repeats
 from tablescrub.llm.text import free_name
 from tablescrub.llm.tokens import tokenizer_definition
@@ -44,10 +44,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id; rows without an id stay."""
-    firsts = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """Of each group of near copies the document with the smallest id; rows without an id stay.
+
+    Different texts with the same id all stay. If near copies share the
+    smallest id, the one with the smallest fingerprint stays, and of those with
+    equal fingerprints the one whose row has the smallest hash.
+    """
+    bits = free_name(docs, "bits")
+    firsts = near_duplicates(docs).where("doc_id = component_id").groupBy("component").agg(
+        F.min("doc_id").alias("doc_id"), F.min("bits").alias(bits)
+    )
+    kept = docs.withColumn(bits, simhash("text")).join(firsts, ["doc_id", bits], "left_semi")
+    row = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
+    return kept.groupBy("doc_id", bits).agg(row).select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -140,13 +140,14 @@ def near_duplicate_links(fingerprints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """``(doc_id, bits, component_id)``: each document's fingerprint and the smallest id it is linked to.
+    """``(doc_id, bits, component_id, component)``: each document's fingerprint and the smallest id it is linked to.
 
     Documents are linked if their fingerprints differ in at most three bits,
     directly or over others, themselves included. Texts without words share
     the fingerprint 0 and so are linked. A row without an id takes part in
     linking; a component of only such rows has no id. Repeated rows are
-    returned as often as they come.
+    returned as often as they come. ``component`` is a fingerprint that all
+    linked documents and no others have in common, also where ids repeat.
     """
     spark = docs.sparkSession
     path = output_path(spark, "simhash")
@@ -158,6 +159,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "bits", "first_id", F.coalesce("component", "bits").alias("component")
     )
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return found.join(members.join(smallest, "component").select("bits", "component_id"), "bits").select(
-        "doc_id", "bits", "component_id"
+    return found.join(members.join(smallest, "component"), "bits").select(
+        "doc_id", "bits", "component_id", "component"
     )

@@ -37,6 +37,16 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, docs, folder):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {*ids[3], None}
 
 
+def test_only_near_copies_go_where_ids_repeat(spark, folder):
+    one, other, third = prose(200, 2000), prose(201, 2000), prose(202, 2000)
+    near = f"{one} changed"
+    rows = [(5, one), (5, near), (5, other), (5, other), (7, one), (3, third), (5, third)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    kept = sorted(map(tuple, found.collect()))
+    assert kept in (sorted([(5, x), (5, other), (3, third)]) for x in (one, near))
+
+
 def test_stages_take_an_empty_table(spark, no_docs, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, folder).count() == 0
