@@ -24,21 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import output_path
-from .text import blocks, free_name, raw, struct_array
+from .text import blocks, free_name, raw, struct_array, words_of
 
-#: Lower-cases A-Z and turns every byte that can't be in a word into a space.
-WORD_BYTES = bytes(
-    b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
-)
 SHINGLE = 3
 FOUND = "struct<n_words: bigint, n_hit: bigint, spans: array<struct<start: bigint, stop: bigint>>, items: array<string>>"
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """Runs of digits, letters a-z and characters outside ASCII, after lower-casing A-Z."""
-    return (text or b"").translate(WORD_BYTES).split()
-
-
 @dataclass
 class Windows:
     """The distinct windows of a block of benchmark items.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import output_path
 from .contamination import benchmark_overlap
 from .html_text import extract_text, fit_scores
+from .importance import resample
 from .language import fit_language_model, predict_language
 from .packing import pack_documents
 from .quality import with_quality
@@ -115,3 +116,9 @@ def tokenised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     path = output_path(spark, "token-files")
     write_token_files(read_table(spark, source_dir, "documents"), path, tokenizer_definition(), END_OF_DOCUMENT)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def target_like_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's resemblance to the benchmark texts, and a ranked draw of a twentieth of the longer ones."""
+    found = resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("bigint").alias("rank"))
