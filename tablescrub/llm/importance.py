@@ -15,9 +15,9 @@ changes only the speed, never a bucket.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import chain, count, repeat
 from typing import NamedTuple
 from zlib import crc32
 
@@ -32,13 +32,14 @@ from .text import blocks, raw, struct_array, words_of
 
 BUCKETS = 10_000
 LONGEST_RUN = 3
-HEAD_WORDS, HEAD_PAIRS = 1 << 16, 1 << 16
+#: A word or pair is in the head if it makes up one in so many of all words, so there can't be more of them.
+HEAD_SHARE = 1 << 20
 #: Pairs of the head lie in this many places; where two want the same one, the more frequent has it.
 PAIR_PLACES = 1 << 18
 #: Longer words aren't in the head.
 LONGEST_WORD = 40
-#: Different words or pairs that a task counts before it forgets the rarer half.
-COUNTED = 300_000
+#: Words that are counted at once, and how often one has to come among them to be reported.
+COUNTED_WORDS, LEAST_COUNT = 2_000_000, 3
 CRC_POLYNOMIAL = 0xEDB88320
 
 
@@ -88,35 +89,50 @@ def make_head(words: list[bytes], pairs: list[bytes]) -> Head:
     return Head(numbers, states, spaced, sizes, pair_keys, pair_states, shift_table(LONGEST_WORD + 1))
 
 
+def frequent_runs(texts: list[list[bytes]]) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+    """The words and the pairs that come up :data:`LEAST_COUNT` times in ``texts``, and how often they do."""
+    numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+    ids = np.fromiter(map(numbers.__getitem__, chain.from_iterable(chain((b"",), t) for t in texts)), np.int64)
+    names, times = list(numbers), np.bincount(ids)
+    often = np.flatnonzero(times >= LEAST_COUNT)
+    often = often[often > 0]  # 0 parts the texts
+    yield 1, [names[k] for k in often.tolist()], times[often]
+    keys, times = np.unique((ids[:-1] * len(names) + ids[1:])[(ids[:-1] > 0) & (ids[1:] > 0)], return_counts=True)
+    keys, times = keys[times >= LEAST_COUNT], times[times >= LEAST_COUNT]
+    yield 2, [names[a] + b" " + names[b] for a, b in zip(*(x.tolist() for x in divmod(keys, len(names))))], times
+
+
 def find_head(texts: DataFrame) -> Head:
     """The head of the vocabulary of all texts in the only column of ``texts``, which are bytes."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {1: Counter(), 2: Counter()}
-        for batch in batches:
-            for block in blocks(batch.column(0)):
-                for text in block.to_pylist():
-                    words = words_of(text)
-                    counts[1].update(words)
-                    counts[2].update(zip(words, words[1:]))
-                for n, counted in counts.items():
-                    if len(counted) > COUNTED:
-                        counts[n] = Counter(dict(counted.most_common(COUNTED // 2)))
-        for n, most in ((1, HEAD_WORDS), (2, HEAD_PAIRS)):
-            top = counts[n].most_common(most)
-            runs = [run if n == 1 else b" ".join(run) for run, _ in top]
-            columns = [pa.array([n] * len(top), pa.int32()), pa.array(runs, pa.binary()), pa.array([k for _, k in top], pa.int64())]
+    def report(held: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
+        total = pa.array([sum(map(len, held))])
+        yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([b""], pa.binary()), total], names=["length", "run", "n"])
+        for length, runs, times in frequent_runs(held):
+            columns = [pa.array([length] * len(runs), pa.int32()), pa.array(runs, pa.binary()), pa.array(times, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["length", "run", "n"])
 
-    path = output_path(texts.sparkSession, "frequent-runs")
-    counted = texts.mapInArrow(count, "length int, run binary, n bigint").groupBy("length", "run").agg(F.sum("n").alias("n"))
-    counted.write.parquet(path)
-    short = texts.sparkSession.read.parquet(path).where((F.col("length") == 2) | (F.length("run") <= LONGEST_WORD))
-    top = [
-        short.where(F.col("length") == n).orderBy(F.desc("n"), "run").limit(most).select("run").toArrow()["run"].to_pylist()
-        for n, most in ((1, HEAD_WORDS), (2, HEAD_PAIRS))
-    ]
-    return make_head(*top)
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[bytes]] = []
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                held += map(words_of, block.to_pylist())
+                if sum(map(len, held)) >= COUNTED_WORDS:
+                    yield from report(held)
+                    held = []
+        if held:
+            yield from report(held)
+
+    spark, path = texts.sparkSession, output_path(texts.sparkSession, "frequent-runs")
+    counted = texts.mapInArrow(count_runs, "length int, run binary, n bigint")
+    counted.groupBy("length", "run").agg(F.sum("n").alias("n")).write.parquet(path)
+    found = spark.read.parquet(path)
+    n_words = found.where("length = 0").agg(F.sum("n")).first()[0] or 0
+    least = F.lit(n_words / HEAD_SHARE)
+    top = found.where((F.col("length") > 0) & (F.col("n") >= least)).select("length", "run", "n").toArrow().sort_by([("n", "descending"), ("run", "ascending")])
+    lengths, runs = top["length"].to_pylist(), top["run"].to_pylist()
+    words = [r for n, r in zip(lengths, runs) if n == 1 and len(r) <= LONGEST_WORD]
+    return make_head(words, [r for n, r in zip(lengths, runs) if n == 2])
 
 
 def run_buckets(texts: list[bytes | None], head: Head) -> tuple[list[np.ndarray], np.ndarray]:
@@ -163,7 +179,7 @@ def bucket_totals(texts: DataFrame, head: Head) -> np.ndarray:
     """How many runs of all texts fall into each bucket."""
     shared = texts.sparkSession.sparkContext.broadcast(tuple(head))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, total = Head(*shared.value), np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
             for block in blocks(batch.column(0)):
@@ -172,7 +188,7 @@ def bucket_totals(texts: DataFrame, head: Head) -> np.ndarray:
         seen = np.flatnonzero(total[:BUCKETS])
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
 
-    counted = texts.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counted = texts.mapInArrow(count_buckets, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(BUCKETS, np.int64)
     totals[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
     return totals

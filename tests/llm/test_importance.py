@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from zlib import crc32
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablescrub.llm import importance, jobs
@@ -39,9 +40,10 @@ def plain_sample(docs, target, percent):
     return [(*row, rank.get(k)) for k, row in enumerate(rows)]
 
 
-def test_sample_equals_plain_version(spark, docs, monkeypatch):
-    monkeypatch.setattr(importance, "HEAD_WORDS", 40)  # so that most runs have a word outside the head
-    monkeypatch.setattr(importance, "HEAD_PAIRS", 25)
+@pytest.mark.parametrize("head_share", [1 << 20, 100])
+def test_sample_equals_plain_version(spark, docs, monkeypatch, head_share):
+    monkeypatch.setattr(importance, "HEAD_SHARE", head_share)
+    monkeypatch.setattr(importance, "COUNTED_WORDS", 300)
     target = [prose(2, 120)[:300], "Word by word", None, ""]
     found = resample(docs.withColumn("rank", F.lit("x")), spark.createDataFrame([(t,) for t in target], "text string"), percent=50)
     expected = plain_sample([(r.doc_id, r.text) for r in docs.collect()], target, 50)
