@@ -109,10 +109,10 @@ def word_ids(texts: list[bytes | None], vocabulary: dict[bytes, int]) -> tuple[n
 
 def count_shingles(docs: DataFrame, windows: Windows) -> dict[int, np.ndarray]:
     """How often each shingle of ``windows`` occurs in all texts of ``docs`` (its only column)."""
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(windows))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = Windows(**shared.value)
         totals = {k: np.zeros(len(keys), np.int64) for k, keys in known.shingles.items()}
         for batch in batches:
             for block in blocks(batch.column(0)):
@@ -231,13 +231,13 @@ def benchmark_overlap(
 
 
 def _search(spark, windows: Windows):
-    shared = spark.sparkContext.broadcast(windows)
+    shared = spark.sparkContext.broadcast(vars(windows))
 
     @F.arrow_udf(FOUND)
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        found, done = [], 0
+        found, done, known = [], 0, Windows(**shared.value)
         for block in blocks(texts):
-            found += overlap_of(block.to_pylist(), earlier.slice(done, len(block)).to_pylist(), shared.value)
+            found += overlap_of(block.to_pylist(), earlier.slice(done, len(block)).to_pylist(), known)
             done += len(block)
         span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
         types = {"n_words": pa.int64(), "n_hit": pa.int64(), "spans": pa.list_(span), "items": pa.list_(pa.string())}

@@ -105,11 +105,11 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     that is null or has no letter gets ``und`` and 0; of languages that are
     equally likely, the first by name is taken.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        known = shared.value
+        known = LanguageModel(**shared.value)
         names, scores = [], []
         for block in blocks(texts):
             rows = [t or "" for t in block.to_pylist()]
