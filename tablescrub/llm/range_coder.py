@@ -1,15 +1,16 @@
 """A context-mixing range coder for token ids, which codes many blocks side by side.
 
-An id is predicted three ways: by the id last seen after the two ids before
-it, by the id last seen after the one before it, and by how often ids of each
-size have come up so far. Counters for each combination of how sure the first
-two are and whether they agree say how much of the code range each of the
-three gets; they adapt with every id. A range coder then stores where in the
-range the id lies, so likely ids take few bits.
-
-Every block starts with an empty model and can be read alone. All blocks of a
-segment take their steps together: step t handles the t-th id of every block
-in a few numpy operations.
+An id is predicted three ways: as the one that last followed the two ids
+before it, as the one that last followed the id before it, and by how frequent
+it is in the whole segment. The first two get a part of the code range each,
+the third shares out the rest. How large these parts are depends on whether
+both agree and on how many of the last predictions were right; counters adapt
+them with every id. The range coder then stores where in the range the id lies,
+so likely ids take few bits.
+
+A segment stores its frequencies once. Every block starts from these and can be
+read alone. All blocks take their steps together: step t handles the t-th id of
+every block in a few numpy operations.
 """
 
 from __future__ import annotations
@@ -19,73 +20,84 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BITS = 16
-WHOLE = 1 << BITS
+#: The range is split between the predictions in steps of 1 / 2**12, and the rest between ids in steps of 1 / 2**18.
+PART_BITS, ID_BITS = 12, 18
 #: Ids up to this are coded; larger vocabularies don't exist yet.
 LARGEST_ID = (1 << 24) - 1
+#: The most frequent ids that have a frequency of their own; others are coded as a rare id and their digits.
+KNOWN_IDS, RARE_BITS = 1 << 16, 24
 #: Slots for predictions after one and after two ids.
-SLOTS = 256
-#: Steps after which the sizes' frequencies are summed up anew.
-REFRESH = 64
+SLOTS = 128
+#: Right predictions in a row that the counters tell apart.
+LONGEST_RUN = 3
 FIRST_WORDS = 3
 #: Marks a step in which a block put out no word.
 NO_WORD = 1 << 20
-#: The narrowest part of the range of a size class; as little as a sixteenth of the range may be left for them.
-LEAST_WIDTH = 17
 
-#: Ids fall into size classes, four for each power of two: their first id and how many bits tell the ids apart.
-_EXTRA = np.array([0] * 8 + [k for k in range(1, 22) for _ in range(4)], np.int64)
-_FIRST = np.concatenate([[0], np.cumsum(1 << _EXTRA)[:-1]]).astype(np.int64)
+
+class Frequencies:
+    """The start and width of each id in the part that goes by frequency; the last place is for rare ids."""
+
+    def __init__(self, widths: np.ndarray):
+        self.widths = widths
+        self.starts = np.cumsum(widths) - widths
+        self.rare = len(widths) - 1
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> Frequencies:
+        counts = np.append(np.bincount(ids), 0)
+        if np.count_nonzero(counts) > KNOWN_IDS:
+            counts[counts <= np.partition(counts, -KNOWN_IDS)[-KNOWN_IDS]] = 0
+        known = counts > 0
+        widths = known + counts * ((1 << ID_BITS) - known.sum() - 1) // max(1, counts.sum())
+        widths[-1] = 1
+        widths[widths.argmax()] += (1 << ID_BITS) - widths.sum()
+        return cls(widths)
+
+    def packed(self) -> bytes:
+        known = np.flatnonzero(self.widths)
+        return zlib.compress(np.stack([np.diff(known, prepend=0), self.widths[known]]).astype("<u4").tobytes())
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> Frequencies:
+        steps, known = np.frombuffer(zlib.decompress(data), "<u4").reshape(2, -1).astype(np.int64)
+        widths = np.zeros(steps.sum() + 1, np.int64)
+        widths[np.cumsum(steps)] = known
+        return cls(widths)
 
 
 class Model:
     """What ``n`` blocks have learned from their ids so far."""
 
-    def __init__(self, n: int, largest: int):
-        self.n_sizes = int(np.searchsorted(_FIRST, largest, "right"))
-        self.size_of = np.repeat(np.arange(self.n_sizes), 1 << _EXTRA[: self.n_sizes])[: largest + 1]
+    def __init__(self, n: int):
         self.block = np.arange(n)
-        self.after_one, self.after_two = np.zeros(n * SLOTS, np.uint32), np.zeros(n * SLOTS, np.uint32)
-        self.shares = [np.full(n * 32, WHOLE // 8, np.int32), np.full(n * 32, WHOLE // 16, np.int32)]
-        self.counts = np.ones((self.n_sizes, n), np.float32)
-        self.bounds = np.zeros((self.n_sizes + 1, n), np.int32)
-        self.last = np.zeros(n, np.int64)
+        self.after = [np.full(n * SLOTS, -1, np.int32) for _ in range(2)]  # one id before, two ids before
         self.slots = [self.block, self.block]  # blocks lie side by side in each slot
-        self.step = 0
+        start = np.array([[1, 8, 16, 32], [2, 4, 4, 2]]).repeat(2, axis=1) << 10
+        self.shares = [np.repeat(row, n) for row in start]  # of 2**16, for each run of right predictions, agreeing or not
+        self.run, self.last, self.step = np.zeros(n, np.int64), np.zeros(n, np.int64), 0
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The two predicted ids, and where in the whole range the first one's part and both parts end."""
-        if self.step % REFRESH == 0:
-            sums = np.cumsum(self.counts, axis=0)
-            self.bounds[1:] = sums * ((WHOLE - LEAST_WIDTH * self.n_sizes) / sums[-1])
-            self.bounds[1:] += LEAST_WIDTH * np.arange(1, self.n_sizes + 1, dtype=np.int32)[:, None]
-            self.bounds[-1] = WHOLE
-        self.step += 1
-        self.two, self.one = self.after_two.take(self.slots[1]), self.after_one.take(self.slots[0])
-        first, second = self.two >> 2, self.one >> 2
-        agree = first == second
-        self.state = self.block * 32 + ((self.two & 3) * 4 + (self.one & 3) + agree * np.uint32(16))
+        """The ids predicted by two ids and by one, and where the first one's part and both parts of the range end."""
+        one, two = (table.take(slot) for table, slot in zip(self.after, self.slots))
+        apart = one != two
+        self.state = (self.run * 2 + apart) * len(self.block) + self.block
         self.old = [share.take(self.state) for share in self.shares]
-        end = (self.old[0] * 15 >> 4) + 16
-        return first, second, end, end + ((self.old[1] * 15 >> 4) + 16) * ~agree
-
-    def part_of(self, size: np.ndarray, both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and width of a size class in what the predicted ids leave of the range."""
-        at, left = size * len(self.block) + self.block, WHOLE - both.astype(np.int64)
-        start, end = (self.bounds.take(k) * left >> BITS for k in (at, at + len(self.block)))
-        return both + start, end - start
+        end = (self.old[0] * 15 >> 8) + 1
+        return two, one, end, end + ((self.old[1] * 15 >> 8) + 1) * apart
 
     def learn(self, ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
         """Take in the ids that came; ``first`` and ``second`` say where these were the predicted ones."""
-        for share, old, hit in zip(self.shares, self.old, (first, second)):
-            share[self.state] = old + (((hit * np.int32(WHOLE)) - old) >> 4)
-        marked = (ids << 2).astype(np.uint32)
-        for table, slot, entry in ((self.after_two, self.slots[1], self.two), (self.after_one, self.slots[0], self.one)):
-            table[slot] = marked | np.where(entry >> 2 == marked >> 2, np.minimum((entry & 3) + 1, 3), 1)
-        at = self.size_of.take(ids) * len(self.block) + self.block
-        self.counts.ravel()[at] = self.counts.take(at) + 24
-        mixed = ids * 40503
-        self.slots = [((mixed + more) >> 5 & SLOTS - 1) * len(self.block) + self.block for more in (0, self.last)]
+        self.step += 1
+        if self.step % 2:  # every other id is enough to go by
+            for share, old, hit in zip(self.shares, self.old, (first, second)):
+                share[self.state] = old + (((hit << 16) - old) >> 4)
+        small = ids.astype(np.int32)
+        for table, slot in zip(self.after, self.slots):
+            table[slot] = small
+        self.run = np.minimum(self.run + 1, LONGEST_RUN) * first
+        mixed, n = ids * 40503, len(self.block)
+        self.slots = [((x >> 5) & SLOTS - 1) * n + self.block for x in (mixed, mixed + self.last)]
         self.last = mixed * 7
 
 
@@ -102,18 +114,25 @@ class Writer:
         part = self.range >> bits
         self.low += part * start
         self.range = part * width
+        self.shift()
+        if (self.range < 1 << 32).any():
+            self.shift()
+
+    def shift(self) -> None:
         small = self.range < 1 << 32
         shift = small * 16
+        if self.puts == len(self.words):
+            self.words = np.concatenate([self.words, np.zeros_like(self.words)])
         self.words[self.puts] = (self.low >> 32) + NO_WORD - shift * (NO_WORD // 16)  # a carry is the 17th bit
         self.puts += 1
         self.low = (self.low & ~(small * (-1 << 32))) << shift
         self.range <<= shift
 
     def finish(self) -> list[bytes]:
+        words = [self.words[: self.puts]]
         for shift, mask in ((32, 0x1FFFF), (16, 0xFFFF), (0, 0xFFFF)):
-            self.words[self.puts] = (self.low >> shift) & mask
-            self.puts += 1
-        words = np.ascontiguousarray(self.words[: self.puts].T)
+            words.append(((self.low >> shift) & mask).astype(np.uint32)[None])
+        words = np.ascontiguousarray(np.concatenate(words).T)
         filled = words < NO_WORD
         words, ends = words[filled], np.cumsum(filled.sum(axis=1))
         while (carry := words >> 16).any():
@@ -142,6 +161,11 @@ class Reader:
     def take(self, start: np.ndarray, width: np.ndarray | int) -> None:
         self.ahead -= self.part * start
         self.range = self.part * width
+        self.shift()
+        if (self.range < 1 << 32).any():
+            self.shift()
+
+    def shift(self) -> None:
         small = self.range < 1 << 32
         shift = small * 16
         self.ahead = (self.ahead << shift) + self.words.take(self.next, mode="clip") * small
@@ -149,13 +173,21 @@ class Reader:
         self.range <<= shift
 
 
+def set_predicted(
+    start: np.ndarray, width: np.ndarray, end: np.ndarray, both: np.ndarray, first: np.ndarray, second: np.ndarray
+) -> None:
+    """Put the parts of the range for the blocks ``first`` and ``second``, whose ids were predicted by two ids or one."""
+    start[first], width[first] = 0, end[first] << ID_BITS
+    start[second], width[second] = end[second] << ID_BITS, (both[second] - end[second]) << ID_BITS
+
+
 @dataclass
 class Coded:
     """Ids in blocks of ``block_ids`` (the last may have fewer), with a CRC-32 of each block's ids."""
 
     n_ids: int
-    largest: int
     block_ids: int
+    frequencies: bytes
     checksums: list[int]
     blocks: list[bytes]
 
@@ -165,28 +197,28 @@ def encode(ids: np.ndarray, side_by_side: int = 2048) -> Coded:
     steps = int(np.clip(-(-len(ids) // side_by_side), 256, 8192))
     n = -(-len(ids) // steps)
     if not n:
-        return Coded(0, 0, steps, [], [])
+        return Coded(0, steps, b"", [], [])
     if ids.max() > LARGEST_ID:
         raise ValueError(f"ids over {LARGEST_ID} can't be coded")
-    table = np.zeros((n, steps), np.int64)
-    table.ravel()[: len(ids)] = ids
-    model, out = Model(n, int(ids.max())), Writer(n, steps)
-    for now in np.ascontiguousarray(table.T):
-        one, other, end, both = model.predict()
-        first = one == now
-        second = (other == now) & ~first
-        known = first | second
-        size = model.size_of.take(now)
-        start, width = model.part_of(size, both)
-        out.put(
-            np.where(known, np.where(first, 0, end), start),
-            np.where(known, np.where(first, end, both - end), width),
-            BITS,
-        )
-        out.put((now - _FIRST.take(size)) * ~known, 1, _EXTRA.take(size) * ~known)
+    known = Frequencies.of(ids)
+    table = np.full(n * steps, ids[-1], np.int64)
+    table[: len(ids)] = ids
+    rows = np.ascontiguousarray(table.reshape(n, steps).T)
+    places = np.where(known.widths[rows] > 0, rows, known.rare) if (known.widths[ids] == 0).any() else rows
+    model, out = Model(n), Writer(n, steps)
+    for now, place in zip(rows, places):
+        two, one, end, both = model.predict()
+        first = two == now
+        second = (one == now) & ~first
+        left = (1 << PART_BITS) - both
+        start, width = (both << ID_BITS) + known.starts.take(place) * left, known.widths.take(place) * left
+        set_predicted(start, width, end, both, first.nonzero()[0], second.nonzero()[0])
+        out.put(start, width, PART_BITS + ID_BITS)
+        if places is not rows and (rare := (place == known.rare) & ~first & ~second).any():
+            out.put(now * rare, 1, RARE_BITS * rare)
         model.learn(now, first, second)
     checksums = [zlib.crc32(ids[k : k + steps].astype("<u4").tobytes()) for k in range(0, len(ids), steps)]
-    return Coded(len(ids), int(ids.max()), steps, checksums, out.finish())
+    return Coded(len(ids), steps, known.packed(), checksums, out.finish())
 
 
 def decode(coded: Coded) -> np.ndarray:
@@ -194,25 +226,29 @@ def decode(coded: Coded) -> np.ndarray:
     n = len(coded.blocks)
     if not n:
         return np.zeros(0, np.uint32)
+    known = Frequencies.unpacked(coded.frequencies)
+    id_at = np.repeat(np.arange(len(known.widths), dtype=np.int32), known.widths)
     table = np.zeros((coded.block_ids, n), np.uint32)
-    model, data = Model(n, coded.largest), Reader(coded.blocks)
+    model, data = Model(n), Reader(coded.blocks)
     for step in range(coded.block_ids):
-        one, other, end, both = model.predict()
-        at = data.place(BITS)
-        first, known = at < end, at < both
-        second = known & ~first
-        left = WHOLE - both.astype(np.int64)
-        scaled = ((np.maximum(at - both, 0) + 1) * WHOLE - 1) // left  # the last bound whose part starts there or before
-        size = (model.bounds[1:-1] <= scaled.astype(np.int32)).sum(axis=0, dtype=np.uint8).astype(np.int64)
-        start, width = model.part_of(size, both)
-        data.take(
-            np.where(known, np.where(first, 0, end), start), np.where(known, np.where(first, end, both - end), width)
-        )
-        rest = data.place(_EXTRA.take(size) * ~known)
-        data.take(rest, 1)
-        now = np.where(first, one, np.where(second, other, _FIRST.take(size) + rest)).astype(np.int64)
-        table[step] = now = np.minimum(now, coded.largest)
-        model.learn(now.astype(np.int64), first, second)
+        two, one, end, both = model.predict()
+        at = data.place(PART_BITS + ID_BITS)
+        boths = both << ID_BITS
+        first, predicted = at < end << ID_BITS, at < boths
+        second = predicted & ~first
+        left = (1 << PART_BITS) - both
+        now = id_at.take(((at - boths) / left).astype(np.int64), mode="clip").astype(np.int64)
+        start, width = boths + known.starts.take(now) * left, known.widths.take(now) * left
+        by_two, by_one = first.nonzero()[0], second.nonzero()[0]
+        set_predicted(start, width, end, both, by_two, by_one)
+        data.take(start, width)
+        if (rare := (now == known.rare) & ~predicted).any():
+            digits = data.place(RARE_BITS * rare)
+            data.take(digits, 1)
+            np.copyto(now, digits, where=rare)
+        now[by_one], now[by_two] = one[by_one], two[by_two]
+        table[step] = now
+        model.learn(now, first, second)
     ids = np.ascontiguousarray(table.T).ravel()[: coded.n_ids]
     for k, checksum in enumerate(coded.checksums):
         if zlib.crc32(ids[k * coded.block_ids : (k + 1) * coded.block_ids].astype("<u4").tobytes()) != checksum:

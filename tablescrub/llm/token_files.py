@@ -23,12 +23,12 @@ from .tokens import WordTokenizer
 ROW_IDS = 2 << 20
 ROW = pa.schema(
     [("part", pa.int64()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64()))]
-    + [("n_ids", pa.int64()), ("largest", pa.int64()), ("block_ids", pa.int64()), ("checksums", pa.list_(pa.int64()))]
+    + [("n_ids", pa.int64()), ("block_ids", pa.int64()), ("frequencies", pa.binary()), ("checksums", pa.list_(pa.int64()))]
     + [("blocks", pa.list_(pa.binary()))]
 )
 ROW_DDL = (
-    "part bigint, start bigint, doc_ids array<bigint>, doc_tokens array<bigint>, n_ids bigint, largest bigint, "
-    "block_ids bigint, checksums array<bigint>, blocks array<binary>"
+    "part bigint, start bigint, doc_ids array<bigint>, doc_tokens array<bigint>, n_ids bigint, "
+    "block_ids bigint, frequencies binary, checksums array<bigint>, blocks array<binary>"
 )
 
 
@@ -49,7 +49,7 @@ def write_token_files(
         def row() -> pa.RecordBatch:
             coded = encode(np.frombuffer(b"".join(held), "<u4"))
             sizes = [len(ids) // 4 for ids in held]
-            values = (part, start, names, sizes, coded.n_ids, coded.largest, coded.block_ids, coded.checksums, coded.blocks)
+            values = (part, start, names, sizes, coded.n_ids, coded.block_ids, coded.frequencies, coded.checksums, coded.blocks)
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, ROW)], schema=ROW)
 
         for batch in batches:
@@ -80,7 +80,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for at in range(len(batch)):
                 row = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
-                coded = Coded(*(row[name] for name in ("n_ids", "largest", "block_ids", "checksums", "blocks")))
+                coded = Coded(*(row[name] for name in ("n_ids", "block_ids", "frequencies", "checksums", "blocks")))
                 data, ends = decode(coded).astype("<u4").tobytes(), np.cumsum(row["doc_tokens"])
                 starts = ends - row["doc_tokens"]
                 yield pa.RecordBatch.from_arrays(

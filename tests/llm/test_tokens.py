@@ -1,5 +1,6 @@
 """Token ids, their files and packing: exact round trips."""
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -7,10 +8,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from tablescrub.llm.packing import pack_documents
-from tablescrub.llm.range_coder import decode, encode
+from tablescrub.llm.range_coder import LARGEST_ID, decode, encode
 from tablescrub.llm.token_files import read_token_files, write_token_files
 from tablescrub.llm.tokens import WordTokenizer
 
+from .conftest import prose
+
 
 def plain_ids(tokenizer, text):
     return np.array([*Tokenizer.from_str(tokenizer).encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
@@ -25,7 +28,8 @@ def test_ids_equal_encoding_whole_texts(tokenizer):
 
 @pytest.mark.parametrize(
     "ids",
-    [[], [5], [0] * 700, np.arange(3000) % 7, np.random.default_rng(1).integers(0, 1 << 24, 2000), np.random.default_rng(2).zipf(1.3, 9000) % 49408],
+    [[], [5], [0] * 700, np.arange(3000) % 7, np.random.default_rng(1).integers(0, 1 << 24, 2000), np.random.default_rng(2).zipf(1.3, 9000) % 49408]
+    + [np.random.default_rng(3).integers(0, 1 << 18, 150_000), [LARGEST_ID, 0] * 400],
 )
 def test_coded_ids_come_back(ids):
     ids = np.array(ids, np.int64)
@@ -40,6 +44,14 @@ def test_repetitive_ids_take_little_space_and_damage_is_noticed():
         decode(coded)
 
 
+def test_coded_ids_are_smaller_than_zlib_makes_them(tokenizer):
+    texts = [prose(k % 900, 200) for k in range(1000)]
+    ids = b"".join(WordTokenizer(tokenizer, 1).encode(texts))
+    coded = encode(np.frombuffer(ids, "<u4"))
+    size = sum(map(len, coded.blocks)) + len(coded.frequencies) + 8 * len(coded.checksums)
+    assert size < len(zlib.compress(np.frombuffer(ids, "<u4").astype("<u2").tobytes()))
+
+
 def test_token_files_hold_all_documents_in_order(spark, docs, no_docs, tokenizer, tmp_path):
     write_token_files(docs, f"{tmp_path}/ids", tokenizer, 1)
     found = sorted(read_token_files(spark, f"{tmp_path}/ids").collect(), key=lambda r: r.start)
