@@ -20,6 +20,8 @@ REMEMBERED_WORDS = 300_000
 LONGEST_WORD = 40
 #: Marks that may end a word and never are one unit with its letters.
 MARKS = ".,;:!?)]}#$%&*|\""
+#: Shows whether a tokenizer treats words as this module does.
+PROBE = "The QUICK, brown fox's 12 dogs (and) cats; it ISN'T \"über\" Straße!\nA  new line.\tÉND #1 a&b "
 
 
 class WordIds(dict):
@@ -45,15 +47,21 @@ class WordIds(dict):
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer file that lower-cases them, drops white space and parts letters from marks.
+    """Encodes texts with a tokenizer file; ``closing`` is an id put after each text.
 
-    ``closing`` is an id put after each text.
+    Words are remembered if the file lower-cases texts, drops white space and
+    parts letters from marks. With any other file each text is encoded whole.
     """
 
     def __init__(self, definition: str, closing: int):
         self.tokenizer = Tokenizer.from_str(definition)
         self.closing = array("I", [closing]).tobytes()
         self.known = WordIds(self.tokenizer, {})
+        self.by_word = True
+        self.by_word = self.encode([PROBE]) == [self._whole(PROBE)]
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + self.closing
 
     @classmethod
     def shared(cls, definition: str, closing: int) -> WordTokenizer:
@@ -66,6 +74,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, the closing id included, as little-endian unsigned 32-bit integers."""
+        if not self.by_word:
+            return [self._whole(t or "") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = WordIds(self.tokenizer, dict(self.known))
         ids_of = self.known.__getitem__

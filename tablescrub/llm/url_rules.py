@@ -2,8 +2,8 @@
 
 A URL is seen as the set of its tokens: the labels of its host, the words of
 its path and the names of its parameters. FP-growth finds combinations of
-tokens that are frequent among labelled URLs; those that nearly always come
-with a bad label become rules. An index from each rule's rarest token to the
+tokens that are frequent among URLs with a bad label; those that come with
+another label less often become rules. An index from each rule's rarest token to the
 rule finds the few rules a URL can fulfil, which are then checked in full.
 Everything here is DataFrame expressions and Spark's own FP-growth.
 """
@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from ..session import output_path
 from .text import free_name
 
-#: Stands for the bad label among the tokens; no token has a space.
-BAD = "bad label"
-
 
 class ListedRule(NamedTuple):
     """``verdict`` for a host, its subdomains, and paths that start with ``path``."""
@@ -62,35 +59,42 @@ def url_tokens(url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(parts, lambda x: ~x.rlike(r"^(host|path|name):\d*$"))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, min_count: int) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_confidence: float, min_count: int) -> DataFrame:
     """Token combinations ``(tokens, key, confidence)`` that come with the bad label, from ``labelled (url, bad)``.
 
-    A combination needs to occur with the label in ``min_support`` of all
-    rows and at least ``min_count`` times, and to have the label in
-    ``min_confidence`` of its own. A rule with a part that is a rule itself is
+    A combination needs to occur with the label at least ``min_count`` times,
+    however many rows there are, and to have the label in ``min_confidence``
+    of all its rows. Combinations are mined among the bad rows; the others only
+    count towards the confidence. A rule with a part that is a rule itself is
     left out. ``key`` is the rule's token with the fewest rows. Rows with a
     null label aren't used.
     """
     spark = labelled.sparkSession
     path = output_path(spark, "url-rules")
-    tokens = url_tokens(F.col("url"))
-    items = F.when(F.col("bad"), F.array_append(tokens, F.lit(BAD))).otherwise(tokens)
-    labelled.where("bad is not null").select(items.alias("items")).write.parquet(f"{path}/items")
+    labelled.where("bad is not null").select(url_tokens(F.col("url")).alias("items"), "bad").write.parquet(f"{path}/items")
     baskets = spark.read.parquet(f"{path}/items")
-    support = max(min_support, min_count / max(1, baskets.count()))
-    if support > 1:
+    bad = baskets.where("bad")
+    n_bad = bad.count()
+    if n_bad < min_count:
         none = baskets.where(F.lit(False))
         return none.select(F.col("items").alias("tokens"), F.lit("").alias("key"), F.lit(0.0).alias("confidence"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(
-        F.col("antecedent").alias("tokens"), "confidence"
+    mined = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_bad).fit(bad).freqItemsets
+    mined.select(F.array_sort("items").alias("tokens"), "freq").write.parquet(f"{path}/frequent")
+    frequent = spark.read.parquet(f"{path}/frequent")
+    sets = baskets.groupBy("items").agg(F.count("*").alias("n"))
+    counts = sets.select(F.explode("items").alias("token"), "n").groupBy("token").agg(F.sum("n").alias("n"))
+    parts = frequent.select("tokens", F.explode("tokens").alias("token"))
+    keys = parts.join(counts, "token").groupBy("tokens").agg(F.min(F.struct("n", "token"))["token"].alias("key"))
+    holders = (
+        sets.select("items", "n", F.explode("items").alias("key"))
+        .join(keys, "key")
+        .where(F.size(F.array_except("tokens", "items")) == 0)
+        .groupBy("tokens", "key")
+        .agg(F.sum("n").alias("n"))
     )
-    rules.write.parquet(f"{path}/rules")
-    rules = spark.read.parquet(f"{path}/rules")
-    counts = baskets.select(F.explode("items").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
-    parts = rules.select(F.col("tokens").alias("part"), F.explode("tokens").alias("token"))
-    keys = parts.join(counts, "token").groupBy("part").agg(F.min(F.struct("n", "token"))["token"].alias("key"))
-    keyed = rules.join(keys, rules["tokens"] == keys["part"]).select("tokens", "key", "confidence")
+    found = holders.join(frequent, "tokens").withColumn("confidence", F.col("freq") / F.col("n"))
+    found.where(F.col("confidence") >= min_confidence).select("tokens", "key", "confidence").write.parquet(f"{path}/rules")
+    keyed = spark.read.parquet(f"{path}/rules")
     smaller = keyed.select(F.col("tokens").alias("part"), F.col("key").alias("token"))
     covered = (
         keyed.select("tokens", F.explode("tokens").alias("token"))
@@ -118,7 +122,6 @@ def judge_urls(
     pages: DataFrame,
     labelled: DataFrame,
     rules: list[ListedRule],
-    min_support: float = 0.002,
     min_confidence: float = 0.6,
     min_count: int = 20,
 ) -> DataFrame:
@@ -132,7 +135,7 @@ def judge_urls(
     tokens, listed, mined = (free_name(pages, name) for name in ("url_tokens", "listed_rule", "mined_rule"))
     host, path = host_and_path(F.col("url"))
     own = pages.withColumn(tokens, F.coalesce(url_tokens(F.col("url")), F.array().cast("array<string>")))
-    found = fulfilled(own.select(F.col(tokens).alias("tokens")), mine_rules(labelled, min_support, min_confidence, min_count))
+    found = fulfilled(own.select(F.col(tokens).alias("tokens")), mine_rules(labelled, min_confidence, min_count))
     found = found.select(F.col("tokens").alias(tokens), F.lit(True).alias(mined))
     return (
         own.join(found, tokens, "left")

@@ -2,8 +2,11 @@
 
 import gzip
 import hashlib
+import random
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablescrub.llm.html_text import extract_text, fit_scores, main_text
 from tablescrub.llm.url_rules import ListedRule, judge_urls, mine_rules
@@ -55,7 +58,7 @@ def test_longest_listed_rule_wins_and_mined_rules_judge_the_rest(spark):
         (f"http://{'bets' if k % 4 == 0 else 'shop'}.example.net/{'win' if k % 8 < 4 else 'text'}/{k}", k % 8 == 0) for k in range(400)
     ]
     labelled = spark.createDataFrame([*rows, ("http://x/", None), (None, True)], "url string, bad boolean")
-    rules = mine_rules(labelled, 0.002, 0.6, 20).collect()
+    rules = mine_rules(labelled, 0.6, 20).collect()
     assert [(sorted(r.tokens), r.confidence) for r in rules] == [(["host:bets", "path:win"], 1.0)]
     urls = [
         ("HTTP://A.B.ORG/es/1", "a.b.org", "/es/1", "b.org/es/", "block"),
@@ -74,6 +77,30 @@ def test_longest_listed_rule_wins_and_mined_rules_judge_the_rest(spark):
     assert {r.verdict for r in judge_urls(pages, labelled.limit(0), []).collect()} == {"allow"}
 
 
+def test_rules_equal_trying_every_combination(spark):
+    rng = random.Random(4)
+    rows = []
+    for k in range(600):
+        host, section, name = rng.choice("abc"), rng.choice("xyz"), rng.choice("pq")
+        rows.append((f"http://{host}.net/{section}/{name}?{rng.choice('uv')}=1", rng.random() < (0.8 if host + section in ("ax", "by") else 0.2)))
+    sets = [({f"host:{u[7]}", "host:net", f"path:{u[13]}", f"path:{u[15]}", f"name:{u[17]}"}, bad) for u, bad in rows]
+    found = {}
+    for size in range(1, 6):
+        for tokens in map(frozenset, combinations(sorted(set.union(*(s for s, _ in sets))), size)):
+            labels = [bad for s, bad in sets if tokens <= s]
+            if sum(labels) >= 20 and sum(labels) >= 0.6 * len(labels) and not any(part < tokens for part in found):
+                found[tokens] = sum(labels) / len(labels)
+    labelled = spark.createDataFrame(rows, "url string, bad boolean")
+    assert found and {frozenset(r.tokens): r.confidence for r in mine_rules(labelled, 0.6, 20).collect()} == found
+
+
+def test_rules_do_not_depend_on_how_many_other_urls_there_are(spark):
+    bad = spark.range(300).select(F.format_string("http://bets.net/win/%d", "id").alias("url"), F.lit(True).alias("bad"))
+    for n in (2_000, 20_000):
+        good = spark.range(n).select(F.format_string("http://shop%d.net/text", F.col("id") % 50).alias("url"), F.lit(False).alias("bad"))
+        assert sorted(r.tokens for r in mine_rules(bad.union(good), 0.6, 20).collect()) == [["host:bets"], ["path:win"]]
+
+
 PAGE = """<html><head><title>Shop news</title><script>var a = "</p>";</script></head><body><nav><ul><li><a href=/>Home</a></li>
 <li><a href=/n>News and more news</a></li></ul></nav><div class="ad">Buy these nice things now and here today</div>
 <{0}><h1>A &amp; B</h1><p><b>First   words,<br>next

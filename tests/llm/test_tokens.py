@@ -1,5 +1,6 @@
 """Token ids, their files and packing: exact round trips."""
 
+import json
 import zlib
 from collections import defaultdict
 
@@ -26,6 +27,13 @@ def test_ids_equal_encoding_whole_texts(tokenizer):
     assert WordTokenizer(tokenizer, 1).encode(ODD_TEXTS) == [plain_ids(tokenizer, t) for t in ODD_TEXTS]
 
 
+def test_other_tokenizers_encode_whole_texts(tokenizer):
+    assert WordTokenizer(tokenizer, 1).by_word
+    cased = json.dumps(json.loads(tokenizer) | {"normalizer": None})
+    other = WordTokenizer(cased, 1)
+    assert not other.by_word and other.encode(["Hello World again", None]) == [plain_ids(cased, "Hello World again"), plain_ids(cased, "")]
+
+
 @pytest.mark.parametrize(
     "ids",
     [[], [5], [0] * 700, np.arange(3000) % 7, np.random.default_rng(1).integers(0, 1 << 24, 2000), np.random.default_rng(2).zipf(1.3, 9000) % 49408]
