@@ -139,8 +139,10 @@ def near_duplicate_links(fingerprints: DataFrame) -> DataFrame:
     return dealt.mapInArrow(_compare, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """``(doc_id, bits, component_id, component)``: each document's fingerprint and the smallest id it is linked to.
+def near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(doc_id, bits, component_id, component, *carried)``: each document's fingerprint and the smallest id it is linked to.
 
     Documents are linked if their fingerprints differ in at most three bits,
     directly or over others, themselves included. Texts without words share
@@ -148,10 +150,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     linking; a component of only such rows has no id. Repeated rows are
     returned as often as they come. ``component`` is a fingerprint that all
     linked documents and no others have in common, also where ids repeat.
+    ``carried`` names further columns of ``docs`` to return, such as a key of
+    its rows.
     """
     spark = docs.sparkSession
     path = output_path(spark, "simhash")
-    docs.select(F.col(doc_id).alias("doc_id"), simhash(text, shingle).alias("bits")).write.parquet(path)
+    docs.select(F.col(doc_id).alias("doc_id"), simhash(text, shingle).alias("bits"), *carried).write.parquet(path)
     found = spark.read.parquet(path)
     firsts = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(near_duplicate_links(firsts))
@@ -160,5 +164,5 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return found.join(members.join(smallest, "component"), "bits").select(
-        "doc_id", "bits", "component_id", "component"
+        "doc_id", "bits", "component_id", "component", *carried
     )

@@ -134,6 +134,22 @@ def test_repeated_passage_goes_from_later_documents_only(docs):
     assert left + before[15][done:] == found[15].text
 
 
+def test_passages_without_spaces_go_and_rows_without_id_come_last(spark):
+    # Invented runs of ideographs and words; the rows without an id have the texts of others.
+    rng = np.random.default_rng(8)
+    signs = ["".join(map(chr, rng.integers(0x4E00, 0x9000, n))) for n in (2000, 300, 300, 600)]
+    rows = [(1, signs[0]), (2, signs[0]), (3, signs[1] + signs[3]), (4, signs[2] + signs[3]), (5, signs[1][:30])]
+    rows += [(None, prose(7, 90)), (90, prose(7, 90)), (None, prose(8, 90)), (None, prose(8, 90) + " more")]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    named = {r.doc_id: r for r in found if r.doc_id is not None}
+    assert named[1].text == signs[0] and named[2].text == "" and named[2].repeats_of == [1]
+    assert named[3].removed is None and named[4].text.startswith(signs[2]) and len(named[4].text) < 420
+    assert named[5].text == rows[4][1] and named[90].text == prose(7, 90) and named[90].removed is None
+    nameless = [r for r in found if r.doc_id is None]
+    assert sorted(r.repeats_of or [] for r in nameless) == [[], [], [90]]
+    assert sum(r.removed is not None for r in nameless) == 2
+
+
 def test_no_documents_have_no_repeats(no_docs):
     assert remove_repeats(no_docs).columns == [*no_docs.columns, "removed", "repeats_of"]
     assert remove_repeats(no_docs).count() == 0

@@ -11,10 +11,14 @@ from tablescrub.llm import jobs
 from .conftest import prose
 
 
+#: Columns of a user's own with names that the operators give to theirs.
+CLASHING = ("overlap", "removed", "repeats_of", "bits", "row_hash", "component")
+
+
 @pytest.fixture(scope="module")
 def folder(docs, spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
-    docs.withColumn("overlap", F.lit("kept")).write.parquet(f"{path}/documents.parquet")
+    docs.withColumns({name: F.lit("kept") for name in CLASHING}).write.parquet(f"{path}/documents.parquet")
     items = [(1, " ".join(prose(2, 120).split()[30:55]))]
     spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{path}/benchmark.parquet")
     return path
@@ -33,6 +37,7 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, docs, folder):
     assert ids[2] == ids[1]
     assert ids[3] == [k for k in ids[2] if k != 2]
     assert found.where("doc_id is null").count() == 1
+    assert found.select(*CLASHING).distinct().collect() == [("kept",) * len(CLASHING)]
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {*ids[3], None}
 
@@ -47,6 +52,11 @@ def test_only_near_copies_go_where_ids_repeat(spark, folder):
     assert kept in (sorted([(5, x), (5, other), (3, third)]) for x in (one, near))
 
 
+def test_passages_go_from_documents_without_a_length(spark, docs, folder):
+    found = corpus_pipeline.drop_repeated_passages(spark, docs.drop("n_chars"), folder)
+    assert found.columns == ["doc_id", "text", "lang", "source"] and found.count() == docs.count() - 1
+
+
 def test_stages_take_an_empty_table(spark, no_docs, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, folder).count() == 0
