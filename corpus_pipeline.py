@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablescrub.llm.contamination import benchmark_overlap
 from tablescrub.llm.language import UNDETERMINED, fit_language_model, predict_language
 from tablescrub.llm.packing import pack_documents
-from tablescrub.llm.simhash import near_duplicates, simhash
+from tablescrub.llm.simhash import near_duplicates
 from tablescrub.llm.substrings import remove_repeats
 from tablescrub.llm.text import free_name
 from tablescrub.llm.tokens import tokenizer_definition
@@ -50,24 +50,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     smallest id, the one with the smallest fingerprint stays, and of those with
     equal fingerprints the one whose row has the smallest hash.
     """
-    bits = free_name(docs, "bits")
-    firsts = near_duplicates(docs).where("doc_id = component_id").groupBy("component").agg(
-        F.min("doc_id").alias("doc_id"), F.min("bits").alias(bits)
-    )
-    kept = docs.withColumn(bits, simhash("text")).join(firsts, ["doc_id", bits], "left_semi")
-    row = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
-    return kept.groupBy("doc_id", bits).agg(row).select("row.*").unionByName(docs.where("doc_id is null"))
+    row, copy = free_name(docs, "row_hash"), free_name(docs, "row_copy")
+    hashed = docs.withColumn(row, F.xxhash64(*docs.columns))
+    found = near_duplicates(hashed, carried=(row,)).where("doc_id = component_id")
+    firsts = found.groupBy("component").agg(F.min(F.struct("doc_id", "bits", row)).alias("first")).select("first.doc_id", f"first.{row}")
+    kept = hashed.join(firsts, ["doc_id", row], "left_semi").groupBy("doc_id", row)
+    one_each = kept.agg(F.first(F.struct(*docs.columns)).alias(copy)).select(f"{copy}.*")
+    return one_each.unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those that consist of nothing else go."""
-    cut = remove_repeats(docs)
-    left = F.col("removed").isNull() | F.col("text").rlike(r"\S")
-    return (
-        cut.where(left)
-        .withColumn("n_chars", F.when(F.col("removed").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-        .select(docs.columns)
-    )
+    removed, repeats_of = (free_name(docs, name) for name in ("removed", "repeats_of"))
+    cut = remove_repeats(docs, removed=removed, repeats_of=repeats_of)
+    kept = cut.where(F.col(removed).isNull() | F.col("text").rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(F.col(removed).isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    return kept.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
