@@ -23,6 +23,8 @@ from .text import blocks, struct_array
 
 #: Given to texts without a letter, which have no language.
 UNDETERMINED = "und"
+#: Neighbouring n-grams say much the same, so a text's score counts its evidence as that of fewer than so many.
+MOST_EVIDENCE = 4
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,8 @@ def fit_language_model(
 def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
     """A column with the fields ``lang_pred`` and ``score`` for the texts of ``docs``.
 
-    ``score`` is the posterior probability of the predicted language. A text
+    ``score`` is the posterior probability of the predicted language, with the
+    evidence weakened to that of under :data:`MOST_EVIDENCE` n-grams: it is near 1 for a text in one language, and lower for mixed and very short ones. A text
     that is null or has no letter gets ``und`` and 0; of languages that are
     equally likely, the first by name is taken.
     """
@@ -124,7 +127,9 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
             best = sums.argmax(axis=0)
             lettered = np.array([any(map(str.isalpha, t)) for t in rows])
             names += [known.languages[k] if ok else UNDETERMINED for k, ok in zip(best, lettered)]
-            scores.append(np.where(lettered, 1 / np.exp(sums - sums.max(axis=0)).sum(axis=0), 0.0))
+            sizes = np.diff(np.append(starts, len(found)))
+            weak = (sums - known.log_priors[:, None]) * (MOST_EVIDENCE / (sizes + MOST_EVIDENCE)) + known.log_priors[:, None]
+            scores.append(np.where(lettered, 1 / np.exp(weak - np.take_along_axis(weak, best[None], 0)).sum(axis=0), 0.0))
         return struct_array(
             {"lang_pred": pa.array(names, pa.string()), "score": pa.array(np.concatenate([np.zeros(0), *scores]))}
         )

@@ -1,7 +1,8 @@
 """Operators on documents against plain versions of what they compute."""
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tablescrub.llm import contamination, simhash
 from tablescrub.llm.components import connected_components
 from tablescrub.llm.contamination import benchmark_overlap
-from tablescrub.llm.language import fit_language_model, predict_language
+from tablescrub.llm.language import fit_language_model, ngram_buckets, predict_language
 from tablescrub.llm.quality import with_quality
 from tablescrub.llm.simhash import near_duplicate_links, near_duplicates
 from tablescrub.llm.substrings import remove_repeats
@@ -196,6 +197,23 @@ def test_failed_lines_go_and_all_others_stay_unchanged(spark):
     assert [r.text for r in sorted(rows)] == texts
 
 
+def test_language_equals_a_plain_naive_bayes(spark):
+    rows = [(prose(k, 30), "one") for k in range(9)] + [(prose(k, 30)[::-1], "two") for k in range(20, 33)] + [("Z\u0130z", "two")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+
+    def grams(text):
+        return ngram_buckets([text], 3, 512)[0][:-2].tolist()
+
+    counts = {lang: Counter(g for t, x in rows if x == lang for g in grams(t)) for lang in ("one", "two")}
+    model = fit_language_model(docs, buckets=512)
+    for row in docs.withColumn("found", predict_language(docs, model)).collect():
+        likely = {}
+        for lang, seen in counts.items():
+            total = sum(seen.values()) + 256
+            likely[lang] = math.log(sum(x == lang for _, x in rows) / len(rows)) + sum(math.log((seen[g] + 0.5) / total) for g in grams(row.text))
+        assert row.found.lang_pred == max(likely, key=likely.get)
+
+
 def test_language_of_unseen_texts(spark, no_docs):
     # Invented sentences in two made-up languages with different letters.
     rows = [(k, prose(k, 40), "one") for k in range(30)]
@@ -204,6 +222,10 @@ def test_language_of_unseen_texts(spark, no_docs):
     model = fit_language_model(docs.where("doc_id % 4 != 2"))
     found = docs.where("doc_id % 4 = 2").withColumn("found", predict_language(docs, model)).collect()
     assert found and all(r.found.lang_pred == r.lang and 0.9 < r.found.score <= 1 for r in found)
+    one, two = (next(r.text for r in found if r.lang == lang) for lang in ("one", "two"))
+    mixed = spark.createDataFrame([(one,), (one[:100] + two[:100],), (one[:3],)], "text string")
+    pure, both, short = (r.found.score for r in mixed.coalesce(1).withColumn("found", predict_language(mixed, model)).collect())
+    assert pure > 0.99 > max(both, short)
     odd = spark.createDataFrame([(None,), ("",), ("12 ½ !",), ("a",)], "text string")
     assert [r.found.lang_pred == "und" for r in odd.withColumn("found", predict_language(odd, model)).collect()] == [True] * 3 + [False]
     nothing = fit_language_model(no_docs)
