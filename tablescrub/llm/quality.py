@@ -21,8 +21,10 @@ from .text import WHITE_SPACE, blocks, raw, struct_array
 
 SYMBOLS = b"#*$%&|<>"
 MARKS = SYMBOLS + b"!?=+{}[]\\^~_@"
-#: Punctuation that ends a sentence, before white space, a closing quote or bracket, or the line's end.
-SENTENCE_END = re.compile(rb"[.!?](?:[\s\"')\]]|$)|\xe3\x80\x82")
+#: Marks that end a sentence in scripts that don't use the full stop: Chinese, Devanagari, Arabic, Armenian, Ethiopic, Burmese, Khmer.
+OTHER_ENDS = "。！？｡।॥؟۔։።፧။។"
+#: Punctuation that ends a sentence; ASCII marks do before white space, a closing quote or bracket, or the line's end.
+SENTENCE_END = re.compile(rb"[.!?](?:[\s\"')\]]|$)|" + "|".join(OTHER_ENDS).encode())
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 #: What stands between the entries of menus and link lists.
 SEPARATORS = re.compile(rb"\s(?:[|>/]|\xc2\xbb|\xe2\x80\xba|\xe2\x80\xa2|\xc2\xb7)(?=\s|$)")

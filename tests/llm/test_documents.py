@@ -181,6 +181,17 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert {*range(16), 21, 102} <= kept and not kept & {16, 17, 18, 19, 20, 100, 101, 103}
 
 
+def test_sentences_of_other_scripts_pass(spark):
+    # Invented words of random letters, twelve to a sentence.
+    rng = np.random.default_rng(6)
+    texts = []
+    for first, last, end in ((0x0915, 0x0939, "।"), (0x0628, 0x064A, "۔"), (0x0561, 0x0586, "։"), (0x1000, 0x1020, "။")):
+        words = ["".join(map(chr, rng.integers(first, last, 5))) for _ in range(120)]
+        texts.append(" ".join(w + end * (k % 12 == 11) for k, w in enumerate(words)))
+    rows = with_quality(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert all(r.quality.kept and r.quality.cleaned_text == r.text for r in rows)
+
+
 def test_failed_lines_go_and_all_others_stay_unchanged(spark):
     # Invented text with a menu, a notice and a line of symbols.
     first, second = prose(1, 60), f"  {prose(2, 40)} \r"
