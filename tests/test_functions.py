@@ -13,6 +13,7 @@ from tablescrub.functions import (
     parse_timestamp,
     score_check_counts,
 )
+from tablescrub.functions.text import without_accents
 
 
 def test_unpadded_time_parses_and_formats_padded(spark):
@@ -162,3 +163,10 @@ def test_a_line_break_after_a_time_is_not_a_time(spark):
     rows = [("2018-01-02 03:04:05",), ("2018-01-02 03:04:05\n",), ("2018-01-02 03:04:05\r\n",), ("\n2018-01-02 03:04:05",)]
     df = spark.createDataFrame(rows, "t string").select(parse_timestamp(F.col("t")).isNotNull(), parses(F.col("t")))
     assert [tuple(r) for r in df.collect()] == [(True, True)] + [(False, False)] * 3
+
+
+def test_accents_go_from_letters_and_as_marks_of_their_own(spark):
+    # Made-up names; the second has its accents as separate marks.
+    rows = [("São Ångström Łódź",), ("Sa\u0303o A\u030angstro\u0308m Ło\u0301dz\u0301",), ("ệ ǖ ñ",), ("plain",), (None,)]
+    found = [r[0] for r in spark.createDataFrame(rows, "c string").coalesce(1).select(without_accents(F.col("c"))).collect()]
+    assert found == ["Sao Angstrom Łodz", "Sao Angstrom Łodz", "e u n", "plain", None]
