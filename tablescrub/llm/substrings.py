@@ -130,7 +130,7 @@ def remove_repeats(
     @F.arrow_udf("text string, removed array<struct<start: bigint, stop: bigint>>, repeats_of array<bigint>")
     def cut(texts: pa.Array, repeated: pa.Array, firsts: pa.Array) -> pa.Array:
         rows = [
-            cut_repeats(t.as_py(), dict(zip(own.as_py(), first.as_py())), min_words) if t.is_valid else (None, None, None)
+            cut_repeats(t.as_py(), dict(zip(own.values.to_numpy().tolist(), first.as_py())), min_words) if t.is_valid else (None, None, None)
             for t, own, first in zip(texts, repeated, firsts)
         ]
         span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
@@ -149,14 +149,17 @@ def remove_repeats(
     keyed.select(F.col(nameless).alias("nameless"), F.col(doc).alias("doc"), raw(text).alias("text")).mapInArrow(
         digests, "digest bigint, nameless boolean, doc bigint"
     ).write.parquet(path)
-    parts = spark.read.parquet(path).select("digest", F.struct("nameless", "doc").alias("key"))
-    shared = parts.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
-    first = F.when(~F.col("first.nameless"), F.col("first.doc")).alias("first")
+    parts = spark.read.parquet(path)
+    named, other = F.when(~F.col("nameless"), F.col("doc")), F.when(F.col("nameless"), F.col("doc"))
+    shared = parts.groupBy("digest").agg(F.min(named).alias("first"), F.min(other).alias("nameless_first"), F.count("*").alias("n"))
+    is_first = F.when(F.col("first").isNull(), F.col("doc") == F.col("nameless_first")).otherwise(
+        ~F.col("nameless") & (F.col("doc") == F.col("first"))
+    )
     repeats = (
-        parts.join(shared, "digest")
-        .where("key != first")
-        .groupBy(F.col("key.nameless").alias(nameless), F.col("key.doc").alias(doc))
-        .agg(F.collect_list(F.struct("digest", first)).alias(own))
+        parts.join(shared.where("n > 1"), "digest")
+        .where(~is_first)
+        .groupBy(F.col("nameless").alias(nameless), F.col("doc").alias(doc))
+        .agg(F.collect_list(F.struct("digest", "first")).alias(own))
     )
     old = F.when(F.col(own).isNotNull(), F.col(text))
     changed = keyed.join(repeats, [nameless, doc], "left").withColumn(
