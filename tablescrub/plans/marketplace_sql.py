@@ -80,3 +80,10 @@ n AS (SELECT state, strip_accents(tidy) AS bare, tidy, count(*) AS n FROM y WHER
 s AS (SELECT DISTINCT ON (state, bare) state, bare, tidy AS city_standard FROM n ORDER BY state, bare, n DESC, tidy)
 SELECT DISTINCT kind, id, y.state, city, city_standard
 FROM y LEFT JOIN s ON y.state = s.state AND strip_accents(y.tidy) = s.bare WHERE kind != 'place'"""
+
+PRICE_BEFORE_PURCHASE = f"""
+WITH o AS (SELECT order_id, min({_time('order_purchase_timestamp')}) AS purchase FROM shop_orders GROUP BY 1),
+l AS (SELECT order_id, order_item_id, product_id, price, purchase FROM ({LINES}) LEFT JOIN o USING (order_id)),
+s AS (SELECT product_id, purchase, min(price) AS price FROM l WHERE price IS NULL OR NOT isnan(price) GROUP BY 1, 2)
+SELECT l.order_id, l.order_item_id, l.product_id, l.price, s.purchase AS previous_purchase, s.price AS previous_price
+FROM l ASOF LEFT JOIN s ON l.product_id = s.product_id AND l.purchase > s.purchase"""
