@@ -21,6 +21,13 @@ def _comparable(kind: T.DataType) -> str:
     return "double" if isinstance(kind, (T.FloatType, T.DoubleType)) else kind.simpleString()
 
 
+def _bit(position: int, length: int) -> list[Column]:
+    """A set with one member as columns ``held0``, ``held1`` and so on, of 64 bits each."""
+    one = 1 << position % 64
+    word = one - (1 << 64) if one >> 63 else one
+    return [F.lit(word if k == position // 64 else 0).cast("bigint").alias(f"held{k}") for k in range(1 + (length - 1) // 64)]
+
+
 def column_inclusions(tables: dict[str, DataFrame]) -> DataFrame:
     """For each two columns of ``tables`` that share a value, whether the first holds only values of the second.
 
@@ -35,15 +42,18 @@ def column_inclusions(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items():
             own = [(i, column) for i, (table, column, k) in enumerate(columns) if (table, k) == (name, kind)]
             if own:
-                pairs = [F.struct(F.lit(i).alias("held_by"), F.col(f"`{c}`").cast(kind).alias("value")) for i, c in own]
+                pairs = [F.struct(F.col(f"`{c}`").cast(kind).alias("value"), *_bit(i, len(columns))) for i, c in own]
                 cells.append(df.select(F.inline(F.array(*pairs))))
         values = reduce(DataFrame.union, cells).where("value IS NOT NULL")
         if kind == "double":
             values = values.where(~F.isnan("value"))
-        sets = values.groupBy("value").agg(F.sort_array(F.collect_set("held_by")).alias("columns"))
-        held.append(sets.groupBy("columns").agg(F.count("*").alias("n")))
+        words = values.columns[1:]
+        sets = values.groupBy("value").agg(*[F.bit_or(w).alias(w) for w in words])
+        held.append(sets.groupBy(*words).agg(F.count("*").alias("n")))
+    members = [F.when(F.getbit(f"held{i // 64}", F.lit(i % 64)) == 1, F.lit(i)) for i in range(len(columns))]
     pairs = (
         reduce(DataFrame.union, held)
+        .select(F.array_compact(F.array(*members)).alias("columns"), "n")
         .select(F.explode("columns").alias("a"), "columns", "n")
         .select("a", F.explode("columns").alias("b"), "n")
         .groupBy("a", "b")

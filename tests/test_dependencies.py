@@ -64,3 +64,10 @@ def test_determinants_of_nulls_nans_and_constants(spark):
     }
     assert set(dependencies.determinants(table.limit(0))) == {((), c) for c in table.columns}
     assert dependencies.column_inclusions({"t": table.limit(0)}).count() == 0
+
+
+def test_inclusions_among_more_than_64_columns(spark):
+    table = spark.range(3).selectExpr(*[f"id + {i // 2 * 3} AS c{i}" for i in range(130)])
+    found = dependencies.column_inclusions({"t": table}).collect()
+    expected = {("t", f"c{i}", "t", f"c{i ^ 1}", 3, 3, True) for i in range(130)}
+    assert len(found) == 130 and set(map(tuple, found)) == expected
