@@ -8,6 +8,7 @@ uses; a table lists the finished ones.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -56,7 +57,8 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", file_by
     """Write ``pages (page_id, url, html)`` as archives; gives the table ``(path, records)`` of them.
 
     Of pages with equal payloads of at least 100 bytes, that with the smallest
-    id is written in full and the others refer to it. A null ``html`` is an
+    id is written in full and the others refer to it; copies of that id's row
+    are written in full too. A null ``html`` is an
     empty payload. A page without an id is written in full only if no equal
     page has one. A new archive is begun after ``file_bytes`` of records.
     """
@@ -122,43 +124,73 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
+def check_digest(data: bytes, stated: str, what: str) -> None:
+    """An error if ``stated``, such as ``sha1:`` and base 32 or ``sha256:`` and hexadecimal digits, isn't that of ``data``.
+
+    Digests by other algorithms than SHA-1, SHA-256, SHA-512 and MD5 aren't checked.
+    """
+    algorithm, _, value = stated.partition(":")
+    algorithm = algorithm.strip().lower().replace("-", "")
+    if algorithm not in ("sha1", "sha256", "sha512", "md5"):
+        return
+    digest = hashlib.new(algorithm, data)
+    given = value.strip().rstrip("=").upper()
+    if given not in (digest.hexdigest().upper(), base64.b32encode(digest.digest()).decode().rstrip("=")):
+        raise ValueError(f"the {what} doesn't have its digest")
+
+
 def parse_record(data: bytes) -> dict[str, object]:
-    """The page in a record; an error if its length or the digest of its payload is wrong."""
+    """The content of a record of any type; an error if its length or one of its digests is wrong.
+
+    The payload is what follows the HTTP head, or the whole block where there
+    is none. A record that was cut off on purpose (``WARC-Truncated``) is
+    taken as it is.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = _fields(head)
-    length = int(fields["content-length"])
-    if not head.startswith(b"WARC/") or rest[length:] != b"\r\n\r\n":
-        raise ValueError(f"record {fields.get('warc-record-id')} isn't as long as it says")
-    answer, _, payload = rest[:length].partition(b"\r\n\r\n")
-    digest = fields["warc-payload-digest"].removeprefix("sha256:")
-    full = fields["warc-type"] == "response"
-    if full and hashlib.sha256(payload).hexdigest() != digest:
-        raise ValueError(f"the payload of record {fields['warc-record-id']} doesn't have its digest")
-    page_id, refers_to = (
-        re.sub(r"^<urn:page:|>$", "", fields.get(name, "")) for name in ("warc-record-id", "warc-refers-to")
-    )
+    name, length = fields.get("warc-record-id"), fields.get("content-length", "")
+    if not head.startswith(b"WARC/") or not length.isdecimal() or rest[int(length) :] != b"\r\n\r\n":
+        raise ValueError(f"record {name} isn't as long as it says")
+    block, kind = rest[: int(length)], fields.get("warc-type", "").lower()
+    http = fields.get("content-type", "").lower().startswith("application/http") or block.startswith(b"HTTP/")
+    answer, _, payload = block.partition(b"\r\n\r\n") if http else (b"", b"", block)
+    stated, full = fields.get("warc-payload-digest"), kind != "revisit"
+    if "warc-truncated" not in fields:
+        if "warc-block-digest" in fields:
+            check_digest(block, fields["warc-block-digest"], f"block of record {name}")
+        if full and stated:
+            check_digest(payload, stated, f"payload of record {name}")
+    size = len(payload) if full else _fields(answer).get("content-length", "")
+    known = re.fullmatch("sha-?256:([0-9a-f]{64})", (stated or "").lower())
     return {
-        "page_id": int(page_id) if page_id else None,
-        "url": fields["warc-target-uri"],
-        "record_type": fields["warc-type"],
-        "refers_to": int(refers_to) if refers_to else None,
-        "payload_bytes": int(_fields(answer)["content-length"]),
-        "payload_digest": digest,
+        "record_id": name,
+        "record_type": kind,
+        "url": fields.get("warc-target-uri"),
+        "date": fields.get("warc-date"),
+        "refers_to": fields.get("warc-refers-to"),
+        "payload_bytes": int(size) if full or size.isdecimal() else None,
+        "payload_digest": hashlib.sha256(payload).hexdigest() if full else known and known[1],
+        "stated_digest": stated,
         "payload": payload if full else None,
     }
 
 
-PAGE = pa.schema(
-    [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]
-    + [("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
+RECORD = pa.schema(
+    [(name, pa.string()) for name in ("record_id", "record_type", "url", "date", "refers_to")]
+    + [("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("stated_digest", pa.string()), ("payload", pa.binary())]
 )
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
+def read_records(archives: DataFrame) -> DataFrame:
     """A row for each record of the archives in the column ``path``, each read from start to end by one task.
 
-    ``payload_bytes`` and ``payload_digest`` describe the full payload;
-    ``payload`` itself is null for a revisit.
+    Archives by any writer will do if each record is a gzip member of its own.
+    All types of record are returned, so filter on ``record_type`` for pages:
+    ``response``, ``revisit`` and ``resource``, not ``warcinfo``, ``request``
+    or ``metadata``. Ids are text. ``payload_digest`` is the payload's SHA-256
+    in hexadecimal digits, ``stated_digest`` what the record itself says, null
+    if nothing. A revisit has no ``payload``; its size and SHA-256 are null
+    unless the record states them.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,14 +203,26 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows.append(parse_record(member))
                         held += len(member)
                         if held >= 8 << 20:
-                            yield pa.RecordBatch.from_pylist(rows, PAGE)
+                            yield pa.RecordBatch.from_pylist(rows, RECORD)
                             rows, held = [], 0
-                yield pa.RecordBatch.from_pylist(rows, PAGE)
+                yield pa.RecordBatch.from_pylist(rows, RECORD)
 
     spark = archives.sparkSession
     tasks = max(1, min(archives.count(), 8 * spark.sparkContext.defaultParallelism))
     return archives.select("path").repartition(tasks, "path").mapInArrow(
         read,
-        "page_id bigint, url string, record_type string, refers_to bigint, "
-        "payload_bytes bigint, payload_digest string, payload binary",
+        "record_id string, record_type string, url string, date string, refers_to string, "
+        "payload_bytes bigint, payload_digest string, stated_digest string, payload binary",
+    )
+
+
+def read_archives(archives: DataFrame) -> DataFrame:
+    """The pages in archives of :func:`write_archives`, with their own numbers as ids.
+
+    ``payload_bytes`` and ``payload_digest`` describe the full payload;
+    ``payload`` itself is null for a revisit.
+    """
+    page_id, refers_to = (F.regexp_extract(c, "^<urn:page:(.*)>$", 1).try_cast("bigint") for c in ("record_id", "refers_to"))
+    return read_records(archives).select(
+        page_id.alias("page_id"), "url", "record_type", refers_to.alias("refers_to"), "payload_bytes", "payload_digest", "payload"
     )

@@ -1,5 +1,6 @@
 """Operators on web pages, with pages that the tests make up."""
 
+import base64
 import gzip
 import hashlib
 import random
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablescrub.llm.html_text import extract_text, fit_scores, main_text
 from tablescrub.llm.url_rules import ListedRule, judge_urls, mine_rules
-from tablescrub.llm.warc import members, parse_record, read_archives, record, write_archives
+from tablescrub.llm.warc import members, parse_record, read_archives, read_records, record, write_archives
 
 BODY = "<p>A long payload that is stored once.</p>" * 4
 
@@ -49,6 +50,41 @@ def test_reader_notices_damage(tmp_path):
         list(members(stream))
 
 
+def made_up_record(kind, block, **fields):
+    names = "".join(f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items())
+    return f"WARC/1.0\r\nWARC-Type: {kind}\r\n{names}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    # Records made up in the forms that common crawlers use.
+    page = b"<p>caf\xc3\xa9</p>"
+    answer = b"HTTP/1.1 200 OK\r\nContent-Length: 99\r\n\r\n" + page
+    sha1, sha256 = hashlib.sha1(page), hashlib.sha256(page)
+    base32 = base64.b32encode(sha1.digest()).decode()
+    records = [
+        made_up_record("warcinfo", b"software: some crawler", Record_ID="<urn:uuid:1>"),
+        made_up_record("request", b"GET / HTTP/1.1\r\n\r\n", Record_ID="<urn:uuid:2>"),
+        made_up_record("response", answer, Record_ID="<urn:uuid:3>", Payload_Digest=f"sha1:{base32}", Target_URI="http://a/"),
+        made_up_record("response", answer, Record_ID="<urn:uuid:4>", Payload_Digest=f"SHA-256:{sha256.hexdigest()}"),
+        made_up_record("response", answer, Record_ID="<urn:uuid:5>", Block_Digest=f"sha1:{hashlib.sha1(answer).hexdigest()}"),
+        made_up_record("response", answer[:-3], Record_ID="<urn:uuid:6>", Payload_Digest=f"sha1:{base32}", Truncated="length"),
+        made_up_record("revisit", b"", Record_ID="<urn:uuid:7>", Payload_Digest=f"sha1:{base32}", Refers_To="<urn:uuid:3>"),
+        made_up_record("metadata", b"", Record_ID="<urn:uuid:8>", Payload_Digest="other:1"),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    archives = spark.createDataFrame([(f"file://{tmp_path}/a.warc.gz",)], "path string")
+    found = {r.record_id[10:-1]: r for r in read_records(archives).collect()}
+    assert [found[k].record_type for k in "12345678"] == ["warcinfo", "request", *["response"] * 4, "revisit", "metadata"]
+    assert [found[k].payload for k in "345678"] == [page, page, page, page[:-3], None, b""]
+    assert {found[k].payload_digest for k in "345"} == {sha256.hexdigest()} and found["3"].stated_digest == f"sha1:{base32}"
+    assert (found["7"].refers_to, found["7"].payload_bytes, found["7"].payload_digest) == ("<urn:uuid:3>", None, None)
+    assert found["3"].url == "http://a/" and found["1"].url is None and found["1"].payload == b"software: some crawler"
+    for k in (2, 3, 4):
+        with pytest.raises(ValueError, match="digest"):
+            parse_record(records[k].replace(b"caf", b"Caf"))
+    assert read_archives(archives).where("page_id IS NULL").count() == len(records)
+
+
 RULES = [ListedRule("org", "/", "allow"), ListedRule("b.org", "/es/", "block"), ListedRule("com", "/de/", "block")]
 
 
