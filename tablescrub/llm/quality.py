@@ -3,21 +3,26 @@
 A text is judged in two steps. First each line is tested on its own: its
 punctuation, whether it looks like navigation, whether it is boilerplate.
 Lines that fail are removed. Then the document is rejected if that took too
-much of its text. Beside the verdict come plain counts of words, symbols and
+much of its text. Boilerplate is what documents share though they have nothing
+else in common, in whatever language: a line that follows many different lines.
+A few English phrases are known beforehand. Beside the verdict come plain counts of words, symbols and
 repetition, which a second set of limits uses.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import WHITE_SPACE, blocks, raw, struct_array
+from ..session import output_path
+from .text import WHITE_SPACE, blocks, free_name, raw, struct_array
 
 SYMBOLS = b"#*$%&|<>"
 MARKS = SYMBOLS + b"!?=+{}[]\\^~_@"
@@ -34,6 +39,9 @@ BOILERPLATE = re.compile(
     rb"|enable javascript|subscribe to our newsletter|sign up for our|click here|lorem ipsum|share (?:this|on) "
 )
 
+#: Up to so many shared lines are sent to every task; more are joined to the documents that have them.
+SENT_LINES = 200_000
+
 
 @dataclass(frozen=True)
 class LineRules:
@@ -47,6 +55,9 @@ class LineRules:
     separators: int = 3
     #: Boilerplate phrases count in lines of up to so many words.
     boilerplate_words: int = 40
+    #: A shared line is boilerplate if it has at least so many words, and follows so many different lines.
+    shared_words: int = 3
+    shared_after: int = 50
     #: The largest part of its text that a kept document may lose.
     lost_part: float = 0.5
 
@@ -82,8 +93,55 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def judge(text: bytes, rules: LineRules) -> tuple[int, int, int, int, int, float, bytes]:
-    """Words, their characters, symbols, repeated lines, repeated words, the part in failed lines, the text without these."""
+def line_key(line: bytes) -> int:
+    """A signed 64-bit number for a line without the white space around it."""
+    key = xxhash.xxh3_64_intdigest(line.strip())
+    return key - (1 << 64) if key >> 63 else key
+
+
+def shared_lines(docs: DataFrame, text: str, rules: LineRules) -> DataFrame:
+    """The keys of lines that documents share without being copies of each other, in the column ``line``.
+
+    Near copies share their lines too, but there a line mostly follows the
+    same line. So at least half of a shared line's places have to differ in
+    what comes before. A first line is told apart by the one after it.
+    """
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                found: list[tuple[int, int]] = []
+                for document in block.to_pylist():
+                    lines = [line for line in (document or b"").split(b"\n") if line.strip()]
+                    keys = [line_key(line) for line in lines]
+                    for line, key, before in zip(lines, keys, [*keys[1:2], *keys] if keys[1:] else [0]):
+                        if rules.shared_words <= len(line.split()) <= rules.boilerplate_words:
+                            found.append((key, before))
+                columns = zip(*found) if found else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["line", "before"])
+
+    counted = docs.select(raw(text)).mapInArrow(places, "line bigint, before bigint").groupBy("line", "before").count()
+    often = counted.groupBy("line").agg(F.count("*").alias("different"), F.sum("count").alias("places"))
+    return often.where((F.col("different") >= rules.shared_after) & (2 * F.col("different") >= F.col("places"))).select("line")
+
+
+def lines_of_texts(docs: DataFrame, text: str, lines: DataFrame) -> DataFrame:
+    """For each distinct text with some of ``lines``, its digest ``of_text`` and the array ``shared`` of these lines."""
+
+    @F.arrow_udf("array<bigint>")
+    def keys(texts: pa.Array) -> pa.Array:
+        found = [[line_key(x) for x in set((t or b"").split(b"\n"))] for block in blocks(texts) for t in block.to_pylist()]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    held = docs.select(F.sha2(raw(text), 256).alias("of_text"), F.explode(keys(raw(text))).alias("line")).distinct()
+    return held.join(lines, "line").groupBy("of_text").agg(F.collect_list("line").alias("shared"))
+
+
+def judge(text: bytes, rules: LineRules, shared: set[int] | frozenset[int] = frozenset()) -> tuple[int, int, int, int, int, float, bytes]:
+    """Words, their characters, symbols, repeated lines, repeated words, the part in failed lines, the text without these.
+
+    ``shared`` are the keys of lines that count as boilerplate.
+    """
     words = text.split()
     seen: set[bytes] = set()
     repeated, total, failed = 0, 0, 0
@@ -93,7 +151,7 @@ def judge(text: bytes, rules: LineRules) -> tuple[int, int, int, int, int, float
             repeated += line in seen
             seen.add(line)
             total += len(line)
-            if not line_passes(line, rules):
+            if not line_passes(line, rules) or (shared and line_key(line) in shared):
                 failed += len(line)
                 continue
         left.append(line)
@@ -108,7 +166,7 @@ def judge(text: bytes, rules: LineRules) -> tuple[int, int, int, int, int, float
     )
 
 
-def quality(text: str | Column = "text", rules: LineRules = LineRules()) -> Column:
+def quality(text: str | Column, rules: LineRules, sent: list[int], joined: Column) -> Column:
     """A column with the counts and the verdict for each text.
 
     Words are what white space separates. ``n_dup_lines`` counts lines with a
@@ -118,33 +176,58 @@ def quality(text: str | Column = "text", rules: LineRules = LineRules()) -> Colu
     the text in lines that fail the line rules, and ``cleaned_text`` the text
     without these lines, all others unchanged. ``kept`` needs both to be in
     order. A null or empty text has no words and isn't kept; the counts are
-    those of the whole text.
+    those of the whole text. ``sent`` are the keys of shared lines, and the
+    column ``joined`` may hold an array with further ones for each text.
     """
+    broadcast = SparkSession.active().sparkContext.broadcast(sent)
 
     @F.arrow_udf(
         "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, lost double, "
         "cleaned_text string"
     )
-    def measure(texts: pa.Array) -> pa.Array:
+    def measure(texts: pa.Array, joined: pa.Array) -> pa.Array:
+        everywhere, done = frozenset(broadcast.value), 0
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-        def judged(block: list[bytes | None]) -> pa.StructArray:
-            columns = list(zip(*(judge(t or b"", rules) for t in block))) or [[]] * 7
+        def judged(block: list[bytes | None], own: list[list[int] | None]) -> pa.StructArray:
+            rows = (judge(t or b"", rules, everywhere.union(s) if s else everywhere) for t, s in zip(block, own))
+            columns = list(zip(*rows)) or [[]] * 7
             found = {name: pa.array(values, pa.int64()) for name, values in zip(names, columns)}
             cleaned = pa.array([None if t is None else c for t, c in zip(block, columns[6])], pa.binary())
             return struct_array(found | {"lost": pa.array(columns[5], pa.float64()), "cleaned_text": cleaned.view(pa.string())})
 
-        return pa.concat_arrays([judged(block.to_pylist()) for block in blocks(texts)] or [judged([])])
+        parts = [judged([], [])]
+        for block in blocks(texts):
+            parts.append(judged(block.to_pylist(), joined.slice(done, len(block)).to_pylist()))
+            done += len(block)
+        return pa.concat_arrays(parts)
 
-    return measure.asNondeterministic()(raw(text))  # or each use of a field could run it again
+    return measure.asNondeterministic()(raw(text), joined)  # or each use of a field could run it again
 
 
-def with_quality(docs: DataFrame, text: str = "text", rules: LineRules = LineRules()) -> DataFrame:
-    """``docs`` with the fields of :func:`quality`, ``base_failed`` and ``kept`` in a struct column ``quality``."""
+def with_quality(docs: DataFrame, text: str = "text", rules: LineRules = LineRules(), sent_lines: int = SENT_LINES) -> DataFrame:
+    """``docs`` with the fields of :func:`quality`, ``base_failed`` and ``kept`` in a struct column ``quality``.
+
+    The lines that documents share are counted over all of ``docs`` first. Up
+    to ``sent_lines`` of them are sent to every task, which spares a shuffle
+    of the texts; the result is the same either way.
+    """
+    spark = docs.sparkSession
+    path = output_path(spark, "shared-lines")
+    shared_lines(docs, text, rules).write.parquet(path)
+    lines = spark.read.parquet(path)
     base_failed = (F.col("quality.n_words") < 50) | (
         100 * F.col("quality.n_repeat_words") > 50 * F.col("quality.n_words")
     )
-    return docs.withColumn("quality", quality(text, rules)).withColumn(
+    if lines.count() <= sent_lines:
+        sent = [row.line for row in lines.collect()]
+        judged = docs.withColumn("quality", quality(text, rules, sent, F.lit(None).cast("array<bigint>")))
+    else:
+        of_text, shared = free_name(docs, "of_text"), free_name(docs, "shared")
+        held = lines_of_texts(docs, text, lines).toDF(of_text, shared)
+        joined = docs.withColumn(of_text, F.sha2(raw(text), 256)).join(held, of_text, "left")
+        judged = joined.withColumn("quality", quality(text, rules, [], F.col(shared))).drop(of_text, shared)
+    return judged.withColumn(
         "quality",
         F.col("quality")
         .withField("base_failed", base_failed)

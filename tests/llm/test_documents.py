@@ -192,6 +192,22 @@ def test_sentences_of_other_scripts_pass(spark):
     assert all(r.quality.kept and r.quality.cleaned_text == r.text for r in rows)
 
 
+def test_lines_shared_by_unlike_documents_are_boilerplate(spark):
+    # French and German notices in sixty unlike texts; and sixty copies of one text, each with a word of its own.
+    first, last = "Tous droits réservés par la rédaction.", "Alle Rechte bei der Redaktion."
+    texts = [f"{first}\n{prose(k, 60)}\n{prose(k + 500, 60)}\n {last}" for k in range(60)]
+    copied = [prose(k, 30) for k in range(900, 906)]
+    copies = ["\n".join([*copied[: k % 6], f"{copied[k % 6]} Word{k}.", *copied[k % 6 + 1 :]]) for k in range(60)]
+    rows = [(t, -1) for t in [*texts, *copies, None, "", texts[0]]]
+    table = spark.createDataFrame(rows, "text string, shared int")
+    found = with_quality(table).collect()
+    expected = {t: "\n".join(t.split("\n")[1:3]) for t in texts} | {t: t for t in [*copies, None, ""]}
+    assert len(found) == len(rows) and all(r.quality.cleaned_text == expected[r.text] for r in found)
+    assert all(r.quality.kept == bool(r.text) for r in found)
+    joined = with_quality(table, sent_lines=0)
+    assert joined.columns == ["text", "shared", "quality"] and sorted(joined.collect(), key=str) == sorted(found, key=str)
+
+
 def test_failed_lines_go_and_all_others_stay_unchanged(spark):
     # Invented text with a menu, a notice and a line of symbols.
     first, second = prose(1, 60), f"  {prose(2, 40)} \r"
