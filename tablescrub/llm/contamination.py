@@ -3,193 +3,179 @@
 A benchmark item is cut into windows of consecutive words. A document holds a
 window only if it holds every shingle of it, so it is enough to look for the
 window's rarest shingle, its prefix. Rarity is counted over all documents.
-Where a document has a prefix, its place in the window says where the window
-would have to start; candidates that would reach over the ends of the
-document go, and the rest are compared word by word.
-
-The benchmark is taken in blocks of bounded size. Each block is broadcast and
-held against every document, so neither the documents nor matches between
-them are ever shuffled.
+Documents and windows are joined by prefix. The prefix's place in the window
+says where the window would have to start in the document; the words there are
+compared with the window's.
+
+However large the benchmark is, the documents are read three times: to count
+shingles, to find prefixes, and to return them. Only bit tables of up to 32 MB
+are broadcast. They tell which shingles the benchmark can't have, so few others
+are ever shuffled; texts are not, unless the matches are too many to broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import chain, repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..session import output_path
-from .text import blocks, free_name, raw, struct_array, words_of
+from .text import blocks, free_name, raw, words_of
 
 SHINGLE = 3
-FOUND = "struct<n_words: bigint, n_hit: bigint, spans: array<struct<start: bigint, stop: bigint>>, items: array<string>>"
+#: Bits of a table of keys: 16 for each key, but no more than 32 MB.
+BITS_PER_KEY, MOST_BITS = 16, 1 << 28
+#: Spark builds bit maps of this many bits.
+PART_BITS = 1 << 15
+#: Shingles that a task gathers before it adds up equal ones.
+GATHERED = 1 << 22
+SPANS = "array<struct<start: bigint, stop: bigint>>"
 
 
-@dataclass
-class Windows:
-    """The distinct windows of a block of benchmark items.
+def shingle_keys(rows: list[list[bytes]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and key of every run of ``length`` words; unlike runs may share a key."""
+    sizes = np.array([len(r) for r in rows], np.int64)
+    ends = np.cumsum(sizes)
+    words = np.fromiter((crc32(w) for r in rows for w in r), np.uint64, int(sizes.sum()))
+    row = np.repeat(np.arange(len(rows)), sizes)
+    at = np.flatnonzero(np.arange(len(words)) + length <= ends[row])
+    keys = np.full(len(at), length, np.uint64)
+    for j in range(length):
+        keys = (keys ^ words[at + j]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return row[at], at - (ends - sizes)[row[at]], keys.view(np.int64)
+
+
+def key_table(keys: DataFrame) -> dict:
+    """Which keys there are, as bits that few other keys share; and the lengths of their shingles."""
+    n_bits = PART_BITS
+    while n_bits < min(MOST_BITS, BITS_PER_KEY * keys.count()):
+        n_bits *= 2
+    slot = F.col("key").bitwiseAND(F.lit(n_bits - 1))
+    parts = keys.groupBy(F.shiftright(slot, 15).alias("part")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(F.lit(PART_BITS - 1))).alias("bits")
+    )
+    bits = np.zeros((n_bits // PART_BITS, PART_BITS // 8), np.uint8)
+    for part in parts.toLocalIterator():
+        bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
+    return {"lengths": sorted(r[0] for r in keys.select("length").distinct().collect()), "bits": bits.ravel()}
+
+
+def listed(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Where ``keys`` may be in a table of keys."""
+    slot = keys & (8 * len(bits) - 1)
+    return np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+
+
+def item_shingles(items: DataFrame, window: int) -> DataFrame:
+    """Every shingle of ``items``, with the words of the window that starts there, if one does."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, digest, text in zip(*(c.to_pylist() for c in batch.columns)):
+                words = words_of(text)
+                length = min(SHINGLE, window, len(words))
+                if not words:
+                    continue
+                _, places, keys = shingle_keys([words], length)
+                for k in range(0, len(keys), 10_000):
+                    at = places[k : k + 10_000]
+                    starts = [words[a : a + window] if not a or a + window <= len(words) else None for a in at.tolist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([item] * len(at)),
+                            pa.array([digest] * len(at)),
+                            pa.array(np.full(len(at), length, np.int32)),
+                            pa.array(at),
+                            pa.array(keys[k : k + 10_000]),
+                            pa.array(starts, pa.list_(pa.binary())),
+                        ],
+                        names=["item", "digest", "length", "at", "key", "words"],
+                    )
+
+    return items.mapInArrow(cut, "item string, digest string, length int, at bigint, key bigint, words array<binary>")
+
+
+def count_shingles(docs: DataFrame, known: dict) -> DataFrame:
+    """How often each shingle that ``known`` lists occurs in all texts of ``docs`` (its only column)."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def total(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(gathered), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], names=["key", "n"])
 
-    ``words[w]`` are the word ids of window w, padded with -1 to the longest;
-    ``items[first_item[w]:first_item[w + 1]]`` are the items that have it.
-    ``shingles[k]`` are the sorted keys of its windows' k-word shingles; only
-    windows of under three words have shorter ones. After :meth:`choose`,
-    ``prefixes[k]`` holds keys, windows and places of the rarest shingles.
-    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = [np.zeros(0, np.int64)]
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                rows = [words_of(t) for t in block.to_pylist()]
+                for length in shared.value["lengths"]:
+                    keys = shingle_keys(rows, length)[2]
+                    gathered.append(keys[listed(keys, shared.value["bits"])])
+                if sum(map(len, gathered)) > GATHERED:
+                    yield total(gathered)
+                    gathered = [np.zeros(0, np.int64)]
+        yield total(gathered)
 
-    vocabulary: dict[bytes, int]
-    words: np.ndarray
-    sizes: np.ndarray
-    items: list[str]
-    first_item: np.ndarray
-    shingles: dict[int, np.ndarray] = field(default_factory=dict)
-    prefixes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, rows: list[tuple[str, bytes]], size: int) -> Windows:
-        vocabulary: dict[bytes, int] = {}
-        holders: dict[tuple[int, ...], set[str]] = {}
-        for item, text in rows:
-            ids = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)]
-            for k in range(max(1, len(ids) - size + 1) if ids else 0):
-                holders.setdefault(tuple(ids[k : k + size]), set()).add(item)
-        words = np.full((len(holders), size), -1, np.int64)
-        for w, ids in enumerate(holders):
-            words[w, : len(ids)] = ids
-        items = [sorted(x) for x in holders.values()]
-        found = cls(
-            vocabulary,
-            words,
-            (words >= 0).sum(axis=1),
-            [x for xs in items for x in xs],
-            np.cumsum([0, *map(len, items)]),
-        )
-        for k in range(1, min(SHINGLE, size) + 1):
-            short = found.sizes == k if k < min(SHINGLE, size) else found.sizes >= k
-            keys = found.keys(words[short].ravel(), k) if short.any() else np.zeros(0, np.int64)
-            if short.any():
-                found.shingles[k] = np.unique(keys[keys >= 0])
-        return found
-
-    def keys(self, ids: np.ndarray, k: int) -> np.ndarray:
-        """A number for the k words from each place on; -1 where one of them isn't in the vocabulary."""
-        base, n = len(self.vocabulary) + 1, len(ids)
-        found, known = np.zeros(n, np.int64), np.zeros(n, bool)
-        known[: max(0, n - k + 1)] = True
-        for j in range(k):
-            found[: n - j] = found[: n - j] * base + ids[j:]
-            known[: n - j] &= ids[j:] > 0
-        return np.where(known, found, -1)
-
-    def choose(self, counts: dict[int, np.ndarray]) -> None:
-        """Take each window's rarest shingle as its prefix; ``counts`` goes with ``shingles``."""
-        longest = max(self.shingles, default=0)
-        for k, known in self.shingles.items():
-            own = np.flatnonzero(self.sizes == k if k < longest else self.sizes >= k)
-            keys = self.keys(np.hstack([self.words[own], np.zeros((len(own), 1), np.int64)]).ravel(), k)
-            keys = keys.reshape(len(own), -1)
-            at = np.searchsorted(known, keys.clip(0)).clip(0, len(known) - 1)
-            place = np.where(keys >= 0, counts[k][at], np.iinfo(np.int64).max).argmin(axis=1)
-            prefix = keys[np.arange(len(own)), place]
-            order = np.argsort(prefix, kind="stable")
-            self.prefixes[k] = (prefix[order], own[order], place[order])
-
-
-def word_ids(texts: list[bytes | None], vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The word ids of all texts, with a 0 for unknown words and after each text; and the words of each text."""
-    rows = [words_of(t) for t in texts]
-    sizes = np.array([len(r) for r in rows], np.int64)
-    closed = chain.from_iterable(chain(r, (b"",)) for r in rows)
-    return np.fromiter(map(vocabulary.get, closed, repeat(0)), np.int64, int(sizes.sum()) + len(rows)), sizes
+    return docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def count_shingles(docs: DataFrame, windows: Windows) -> dict[int, np.ndarray]:
-    """How often each shingle of ``windows`` occurs in all texts of ``docs`` (its only column)."""
-    shared = docs.sparkSession.sparkContext.broadcast(vars(windows))
+def find_prefixes(docs: DataFrame, known: dict, window: int) -> DataFrame:
+    """Where texts of ``docs`` (digest, text) have a prefix that ``known`` lists, with the words around it.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Windows(**shared.value)
-        totals = {k: np.zeros(len(keys), np.int64) for k, keys in known.shingles.items()}
+    ``around`` holds ``window - 1`` words before the place and ``window`` from
+    it on; those beyond the text's ends are null.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0)):
-                ids, _ = word_ids(block.to_pylist(), known.vocabulary)
-                for k, keys in known.shingles.items():
-                    here = known.keys(ids, k)
-                    here = here[here >= 0]
-                    at = np.searchsorted(keys, here).clip(0, len(keys) - 1)
-                    totals[k] += np.bincount(at[keys[at] == here], minlength=len(keys))
-        for k, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(seen), k, np.int32)), pa.array(seen), pa.array(total[seen])], names=["k", "at", "n"]
-            )
-
-    rows = docs.mapInArrow(count, "k int, at bigint, n bigint").groupBy("k", "at").agg(F.sum("n").alias("n")).toArrow()
-    k, at, n = (rows.column(c).to_numpy() for c in ("k", "at", "n"))
-    counts = {size: np.zeros(len(keys), np.int64) for size, keys in windows.shingles.items()}
-    for size in counts:
-        counts[size][at[k == size]] = n[k == size]
-    return counts
-
-
-def find_windows(ids: np.ndarray, known: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """Where windows occur in ``ids``: the places where they start, and which windows they are."""
-    starts, which = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for k, (prefixes, windows, places) in known.prefixes.items():
-        keys = known.keys(ids, k)
-        at = np.flatnonzero(keys >= 0)
-        first, last = np.searchsorted(prefixes, keys[at], "left"), np.searchsorted(prefixes, keys[at], "right")
-        at, first, n = at[last > first], first[last > first], (last - first)[last > first]
-        for part in np.array_split(np.arange(len(at)), 1 + int(n.sum()) // 1_000_000):
-            listed = np.repeat(first[part] - np.cumsum(n[part]) + n[part], n[part]) + np.arange(n[part].sum())
-            window, start = windows[listed], np.repeat(at[part], n[part]) - places[listed]
-            inside = (start >= 0) & (start + known.sizes[window] <= len(ids))
-            window, start = window[inside], start[inside]
-            for j in range(known.words.shape[1]):
-                same = known.words[window, j] < 0
-                same |= ids[np.minimum(start + j, len(ids) - 1)] == known.words[window, j]
-                window, start = window[same], start[same]
-            starts.append(start)
-            which.append(window)
-    return np.concatenate(starts), np.concatenate(which)
-
-
-def overlap_of(texts: list[bytes | None], earlier: list[dict | None], known: Windows) -> list[dict]:
-    """The ``FOUND`` struct of each text, with what an earlier block of the benchmark gave."""
-    ids, sizes = word_ids(texts, known.vocabulary)
-    begins = np.cumsum(sizes + 1) - sizes - 1
-    starts, which = find_windows(ids, known)
-    order = np.argsort(starts, kind="stable")
-    starts, which = starts[order], which[order]
-    bounds = np.searchsorted(starts, np.append(begins, len(ids)))
+            done = 0
+            for block in blocks(batch.column(1)):
+                digests = batch.column(0).slice(done, len(block))
+                done += len(block)
+                rows = [words_of(t) for t in block.to_pylist()]
+                for length in shared.value["lengths"]:
+                    row, at, keys = shingle_keys(rows, length)
+                    found = listed(keys, shared.value["bits"])
+                    for k in range(0, len(found), 10_000):
+                        part = found[k : k + 10_000]
+                        around = []
+                        for r, a in zip(row[part].tolist(), at[part].tolist()):
+                            before = rows[r][max(0, a - window + 1) : a]
+                            after = rows[r][a : a + window]
+                            around.append([None] * (window - 1 - len(before)) + before + after + [None] * (window - len(after)))
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                digests.take(pa.array(row[part])),
+                                pa.array(at[part]),
+                                pa.array(keys[part]),
+                                pa.array(around, pa.list_(pa.binary())),
+                            ],
+                            names=["digest", "at", "key", "around"],
+                        )
+
+    return docs.mapInArrow(find, "digest string, at bigint, key bigint, around array<binary>")
+
+
+def count_words(texts: pa.Array) -> pa.Array:
+    return pa.array([len(words_of(t)) for block in blocks(texts) for t in block.to_pylist()], pa.int64())
+
+
+def merge_spans(spans: pa.Array) -> pa.Array:
+    """Sorted spans with those that overlap or touch joined."""
     found = []
-    for row, (begin, n_words) in enumerate(zip(begins, sizes)):
-        mine = slice(bounds[row], bounds[row + 1])
-        before = earlier[row] or {"spans": [], "items": []}
-        spans = [(x["start"], x["stop"]) for x in before["spans"]]
-        spans += zip((starts[mine] - begin).tolist(), (starts[mine] - begin + known.sizes[which[mine]]).tolist())
-        merged: list[list[int]] = []
-        for start, stop in sorted(spans):
-            if merged and start <= merged[-1][1]:
-                merged[-1][1] = max(stop, merged[-1][1])
-            else:
-                merged.append([start, stop])
-        items = set(before["items"])
-        for w in set(which[mine].tolist()):
-            items.update(known.items[known.first_item[w] : known.first_item[w + 1]])
-        found.append(
-            {
-                "n_words": int(n_words),
-                "n_hit": sum(stop - start for start, stop in merged),
-                "spans": [{"start": a, "stop": b} for a, b in merged],
-                "items": sorted(items),
-            }
-        )
-    return found
+    for row in spans:
+        starts, stops = (row.values.field(name).to_numpy(zero_copy_only=False) for name in ("start", "stop"))
+        reach = np.maximum.accumulate(stops)
+        first = np.append(True, starts[1:] > reach[:-1])
+        found.append([{"start": a, "stop": b} for a, b in zip(starts[first].tolist(), reach[np.append(first[1:], True)].tolist())])
+    return pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
 
 
 def benchmark_overlap(
@@ -199,7 +185,6 @@ def benchmark_overlap(
     item_id: str = "item_id",
     window: int = 10,
     into: str = "overlap",
-    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``docs`` with a column ``into``: which of their words repeat items of ``benchmark``.
 
@@ -210,37 +195,40 @@ def benchmark_overlap(
     without words is never found; a null ``item_id`` counts as an empty one.
     A column of ``docs`` named like ``into`` is replaced.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(
-        F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), raw(text).alias("text")
-    ).dropna()
-    n_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = 1 + n_bytes // block_bytes
-    earlier = free_name(docs, "earlier_overlap")
-    found = docs.withColumn(earlier, F.lit(None).cast(FOUND))
-    for k in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == k).toArrow()
-        windows = Windows.of(list(zip(rows["item"].to_pylist(), rows["text"].to_pylist())), window)
-        windows.choose(count_shingles(docs.select(raw(text).alias("text")), windows))
-        found = found.withColumn(earlier, _search(spark, windows)(raw(text), F.col(earlier)))
-        if k + 1 < n_blocks:  # one block at a time in a task's memory
-            path = output_path(spark, "benchmark-overlap")
-            found.write.parquet(path)
-            found = spark.read.parquet(path)
-    return found.drop(into).withColumnRenamed(earlier, into)
-
-
-def _search(spark, windows: Windows):
-    shared = spark.sparkContext.broadcast(vars(windows))
-
-    @F.arrow_udf(FOUND)
-    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        found, done, known = [], 0, Windows(**shared.value)
-        for block in blocks(texts):
-            found += overlap_of(block.to_pylist(), earlier.slice(done, len(block)).to_pylist(), known)
-            done += len(block)
-        span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
-        types = {"n_words": pa.int64(), "n_hit": pa.int64(), "spans": pa.list_(span), "items": pa.list_(pa.string())}
-        return struct_array({name: pa.array([x[name] for x in found], kind) for name, kind in types.items()})
-
-    return search.asNondeterministic()  # or a filter on the result would run it again
+    path = output_path(docs.sparkSession, "benchmark-overlap")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return df.sparkSession.read.parquet(f"{path}/{name}")
+
+    items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), raw(text).alias("text"))
+    items = items.dropna().distinct().select("item", F.md5("text").alias("digest"), "text")
+    shingles = stored(item_shingles(items, window), "shingles")
+    counts = count_shingles(docs.select(raw(text).alias("text")), key_table(shingles))
+    in_window = Window.partitionBy("item", "digest").orderBy("at").rowsBetween(0, window - min(SHINGLE, window))
+    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "key")).over(in_window)
+    windows = shingles.join(counts, "key", "left").withColumn("rarest", rarest).where("words is not null and rarest.n > 0")
+    windows = stored(
+        windows.select("item", "words", "length", "rarest.key", (F.col("rarest.at") - F.col("at")).alias("place")), "windows"
+    )
+
+    prefixes = find_prefixes(docs.select(F.md5(raw(text)).alias("digest"), raw(text).alias("text")), key_table(windows), window)
+    start = F.col("at") - F.col("place")
+    there = F.slice("around", (F.lit(window) - F.col("place")).cast("int"), F.size("words"))
+    found = prefixes.distinct().join(windows, "key").where(there == F.col("words"))
+    span = F.struct(start.alias("start"), (start + F.size("words")).alias("stop"))
+    found = found.groupBy("digest").agg(F.sort_array(F.collect_set(span)).alias("spans"), F.sort_array(F.collect_set("item")).alias("items"))
+    found = stored(found.withColumn("spans", F.arrow_udf(merge_spans, SPANS)("spans")), "found")
+
+    # Equal texts have equal overlaps, so a text's digest stands for its documents.
+    key, hit = free_name(docs, "text_digest"), free_name(docs, "text_overlap")
+    n_words, n_hit = free_name(docs, "text_words"), F.aggregate(f"{hit}.spans", F.lit(0).cast("bigint"), lambda n, s: n + s.stop - s.start)
+    overlap = F.struct(
+        F.col(n_words).alias("n_words"),
+        F.coalesce(n_hit, F.lit(0)).alias("n_hit"),
+        F.coalesce(f"{hit}.spans", F.array().cast(SPANS)).alias("spans"),
+        F.coalesce(f"{hit}.items", F.array().cast("array<string>")).alias("items"),
+    )
+    counted = docs.withColumns({key: F.md5(raw(text)), n_words: F.arrow_udf(count_words, "bigint")(raw(text))})
+    joined = counted.join(found.select(F.col("digest").alias(key), F.struct("spans", "items").alias(hit)), key, "left")
+    return joined.withColumn(into, overlap).select(*[c for c in docs.columns if c.lower() != into.lower()], into)

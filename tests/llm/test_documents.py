@@ -39,15 +39,17 @@ def items(spark):
     return spark.createDataFrame(rows, "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("block_bytes", [8 << 20, 100])
-def test_overlap_equals_search_for_every_window(spark, docs, block_bytes):
+@pytest.mark.parametrize("full", [False, True])
+def test_overlap_equals_search_for_every_window(spark, docs, full, monkeypatch):
+    if full:  # a table of keys with all bits set rules nothing out
+        monkeypatch.setattr(contamination, "listed", lambda keys, bits: np.arange(len(keys)))
     benchmark = items(spark)
     windows = defaultdict(set)
     for item, text in benchmark.collect():
         words = WORDS.findall(lower(text))
         for k in range(max(1, len(words) - 9) if words else 0):
             windows[tuple(words[k : k + 10])].add("" if item is None else str(item))
-    found = benchmark_overlap(docs.withColumn("overlap", F.lit(1)), benchmark, block_bytes=block_bytes).collect()
+    found = benchmark_overlap(docs.withColumn("overlap", F.lit(1)), benchmark).collect()
     assert len(found) == docs.count() and any(r.overlap.n_hit for r in found)
     for row in found:
         words, hit, ids = WORDS.findall(lower(row.text)), set(), set()
