@@ -28,8 +28,8 @@ from ..session import output_path
 from .text import blocks, free_name, raw, words_of
 
 SHINGLE = 3
-#: Bits of a table of keys: 16 for each key, but no more than 32 MB.
-BITS_PER_KEY, MOST_BITS = 16, 1 << 28
+#: Bits of a table of keys: 1024 for each key, but no more than 32 MB.
+BITS_PER_KEY, MOST_BITS = 1024, 1 << 28
 #: Spark builds bit maps of this many bits.
 PART_BITS = 1 << 15
 #: Shingles that a task gathers before it adds up equal ones.
@@ -67,9 +67,17 @@ def key_table(keys: DataFrame) -> dict:
 
 
 def listed(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Where ``keys`` may be in a table of keys."""
+    """Which of ``keys`` may be in a table of keys; all that are in it, and a few others."""
     slot = keys & (8 * len(bits) - 1)
-    return np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def in_long_runs(row: np.ndarray, chosen: np.ndarray, least: int) -> np.ndarray:
+    """Which of the ``chosen`` places stand in a run of at least ``least`` chosen ones of one row."""
+    breaks = ~chosen
+    breaks[1:] |= ~chosen[:-1] | (row[1:] != row[:-1])
+    run = np.cumsum(breaks)
+    return chosen & (np.bincount(run)[run] >= least)
 
 
 def item_shingles(items: DataFrame, window: int) -> DataFrame:
@@ -125,24 +133,28 @@ def count_shingles(docs: DataFrame, known: dict) -> DataFrame:
     return docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def find_prefixes(docs: DataFrame, known: dict, window: int) -> DataFrame:
-    """Where texts of ``docs`` (digest, text) have a prefix that ``known`` lists, with the words around it.
+def find_prefixes(docs: DataFrame, known: dict, prefixes: dict, window: int, shortest: int) -> DataFrame:
+    """Where texts of ``docs`` (digest, text) have one of ``prefixes``, with the words around it.
 
+    A window's other shingles are next to its prefix. Places go where too few
+    neighbours are ``known`` for the shortest window, one of ``shortest`` words.
     ``around`` holds ``window - 1`` words before the place and ``window`` from
     it on; those beyond the text's ends are null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+    shared = docs.sparkSession.sparkContext.broadcast((known["bits"], prefixes))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_bits, wanted = shared.value
         for batch in batches:
             done = 0
             for block in blocks(batch.column(1)):
                 digests = batch.column(0).slice(done, len(block))
                 done += len(block)
                 rows = [words_of(t) for t in block.to_pylist()]
-                for length in shared.value["lengths"]:
+                for length in wanted["lengths"]:
                     row, at, keys = shingle_keys(rows, length)
-                    found = listed(keys, shared.value["bits"])
+                    near = in_long_runs(row, listed(keys, known_bits), max(1, shortest - length + 1))
+                    found = np.flatnonzero(near & listed(keys, wanted["bits"]))
                     for k in range(0, len(found), 10_000):
                         part = found[k : k + 10_000]
                         around = []
@@ -204,7 +216,8 @@ def benchmark_overlap(
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), raw(text).alias("text"))
     items = items.dropna().distinct().select("item", F.md5("text").alias("digest"), "text")
     shingles = stored(item_shingles(items, window), "shingles")
-    counts = count_shingles(docs.select(raw(text).alias("text")), key_table(shingles))
+    known = key_table(shingles)
+    counts = count_shingles(docs.select(raw(text).alias("text")), known)
     in_window = Window.partitionBy("item", "digest").orderBy("at").rowsBetween(0, window - min(SHINGLE, window))
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "key")).over(in_window)
     windows = shingles.join(counts, "key", "left").withColumn("rarest", rarest).where("words is not null and rarest.n > 0")
@@ -212,7 +225,9 @@ def benchmark_overlap(
         windows.select("item", "words", "length", "rarest.key", (F.col("rarest.at") - F.col("at")).alias("place")), "windows"
     )
 
-    prefixes = find_prefixes(docs.select(F.md5(raw(text)).alias("digest"), raw(text).alias("text")), key_table(windows), window)
+    shortest = windows.agg(F.min(F.size("words"))).first()[0] or window
+    texts = docs.select(F.md5(raw(text)).alias("digest"), raw(text).alias("text"))
+    prefixes = find_prefixes(texts, known, key_table(windows), window, shortest)
     start = F.col("at") - F.col("place")
     there = F.slice("around", (F.lit(window) - F.col("place")).cast("int"), F.size("words"))
     found = prefixes.distinct().join(windows, "key").where(there == F.col("words"))

@@ -42,7 +42,7 @@ def items(spark):
 @pytest.mark.parametrize("full", [False, True])
 def test_overlap_equals_search_for_every_window(spark, docs, full, monkeypatch):
     if full:  # a table of keys with all bits set rules nothing out
-        monkeypatch.setattr(contamination, "listed", lambda keys, bits: np.arange(len(keys)))
+        monkeypatch.setattr(contamination, "listed", lambda keys, bits: np.ones(len(keys), bool))
     benchmark = items(spark)
     windows = defaultdict(set)
     for item, text in benchmark.collect():
@@ -61,6 +61,19 @@ def test_overlap_equals_search_for_every_window(spark, docs, full, monkeypatch):
         assert (row.overlap.n_words, row.overlap.n_hit, row.overlap["items"]) == (len(words), len(hit), sorted(ids))
 
 
+def test_overlap_with_long_items_only(spark, docs):
+    passages = [(k, " ".join(prose(k, 120).split()[a : a + 10])) for k, a in ((0, 0), (1, 110), (2, 57))]
+    found = benchmark_overlap(docs, spark.createDataFrame(passages, "item_id bigint, text string"))
+    spans = {(r.doc_id, *r.overlap["items"], *r.overlap.spans[0]) for r in found.where("overlap.n_hit > 0").collect()}
+    assert spans == {(0, "0", 0, 10), (1, "1", 110, 120), (2, "2", 57, 67)}
+
+
+def test_runs_end_with_their_row():
+    row, chosen = np.array([0, 0, 0, 1, 1, 1, 1]), np.array([0, 1, 1, 1, 0, 1, 1], bool)
+    assert contamination.in_long_runs(row, chosen, 2).tolist() == [False, True, True, False, False, True, True]
+    assert not len(contamination.in_long_runs(row[:0], chosen[:0], 2))
+
+
 def test_overlap_without_documents_or_items(spark, docs, no_docs):
     assert benchmark_overlap(no_docs, items(spark)).count() == 0
     assert not benchmark_overlap(docs, items(spark).limit(0)).where("overlap.n_hit > 0").count()
