@@ -87,3 +87,29 @@ l AS (SELECT order_id, order_item_id, product_id, price, purchase FROM ({LINES})
 s AS (SELECT product_id, purchase, min(price) AS price FROM l WHERE price IS NULL OR NOT isnan(price) GROUP BY 1, 2)
 SELECT l.order_id, l.order_item_id, l.product_id, l.price, s.purchase AS previous_purchase, s.price AS previous_price
 FROM l ASOF LEFT JOIN s ON l.product_id = s.product_id AND l.purchase > s.purchase"""
+
+DELIVERY_SURVIVAL = f"""
+WITH t AS ({ORDER_TABLE}),
+o AS (SELECT customer_state, order_purchase_timestamp AS bought, order_delivered_customer_date AS got, TIMESTAMP '2018-10-31' AS stop
+      FROM t WHERE order_status NOT IN ('canceled', 'unavailable')),
+k AS (SELECT customer_state, coalesce(got < stop, false) AS done,
+             CAST(floor(epoch(CASE WHEN got < stop THEN got ELSE stop END - bought) / 86400) AS INTEGER) AS day
+      FROM o WHERE bought < stop AND (got IS NULL OR got >= bought)),
+d AS (SELECT customer_state, day, count(*) FILTER (done) AS n_delivered FROM k GROUP BY 1, 2 HAVING bool_or(done)),
+n AS (SELECT d.*, (SELECT count(*) FROM k WHERE k.customer_state IS NOT DISTINCT FROM d.customer_state AND k.day >= d.day) AS n_open FROM d)
+SELECT customer_state, day, n_open, n_delivered,
+       product(1 - n_delivered / n_open) OVER (PARTITION BY customer_state ORDER BY day) AS share_undelivered
+FROM n"""
+
+NEAREST_SELLERS = f"""
+WITH z AS ({ZIP_COORDINATES}),
+c AS (SELECT DISTINCT customer_zip_code_prefix AS customer_zip FROM customers),
+s AS (SELECT DISTINCT seller_id, seller_zip_code_prefix FROM sellers),
+p AS (SELECT customer_zip, seller_id,
+             6371.0 * 2 * asin(least(1.0, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+                 + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lng - a.lng) / 2), 2)))) AS distance_km
+      FROM c JOIN z a ON a.geolocation_zip_code_prefix = customer_zip AND a.n_points > 0, s
+      JOIN z b ON b.geolocation_zip_code_prefix = seller_zip_code_prefix AND b.n_points > 0)
+SELECT customer_zip, CAST(row_number() OVER (PARTITION BY customer_zip ORDER BY distance_km, seller_id) AS INTEGER) AS "rank",
+       seller_id, distance_km
+FROM p QUALIFY "rank" <= 5"""
