@@ -45,7 +45,7 @@ def _value(df: DataFrame, name: str):
     return comparable_of(df, name).cast("double")
 
 
-def _sketch_quantile(values: Column, n: Column, q: float) -> Column:
+def sketch_quantile(values: Column, n: Column, q: float) -> Column:
     """The quantile at level ``q`` of ``n`` sketched values, interpolated between neighbouring ranks.
 
     ``values`` are the sketch's values at the ranks of :data:`SKETCH_STEPS`
@@ -92,7 +92,7 @@ def _moments(df: DataFrame, names: Sequence[str], count_name: str, approx: bool)
         ]
         if approx:
             parts += [
-                _sketch_quantile(F.col(f"q{i}"), F.col(f"n{i}"), p).alias(name)
+                sketch_quantile(F.col(f"q{i}"), F.col(f"n{i}"), p).alias(name)
                 for p, name in zip(QUARTILES, QUARTILE_NAMES)
             ]
         fields.append(F.struct(*parts))
