@@ -230,9 +230,13 @@ def benchmark_overlap(
     prefixes = find_prefixes(texts, known, key_table(windows), window, shortest)
     start = F.col("at") - F.col("place")
     there = F.slice("around", (F.lit(window) - F.col("place")).cast("int"), F.size("words"))
-    found = prefixes.distinct().join(windows, "key").where(there == F.col("words"))
     span = F.struct(start.alias("start"), (start + F.size("words")).alias("stop"))
-    found = found.groupBy("digest").agg(F.sort_array(F.collect_set(span)).alias("spans"), F.sort_array(F.collect_set("item")).alias("items"))
+    # A window that many items have is compared once; its items are looked up once per text.
+    found = prefixes.distinct().join(windows.select("key", "place", "words").distinct(), "key").where(there == F.col("words"))
+    found = stored(found.select("digest", "words", span.alias("span")), "matches")
+    holders = found.select("digest", "words").distinct().join(windows.select("words", "item").distinct(), "words")
+    holders = holders.groupBy("digest").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    found = found.groupBy("digest").agg(F.sort_array(F.collect_set("span")).alias("spans")).join(holders, "digest")
     found = stored(found.withColumn("spans", F.arrow_udf(merge_spans, SPANS)("spans")), "found")
 
     # Equal texts have equal overlaps, so a text's digest stands for its documents.
