@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -13,6 +14,11 @@ from pyspark.sql.window import Window
 
 from .tables import CATEGORY_NAMES, RAW_TABLES, load_tables
 
+#: About how many rows of a table first rule out column sets as determinants; the sets left are tried on all rows.
+FIRST_ROWS = 50_000
+#: Groups that show why a column set isn't a determinant.
+SHOWN_GROUPS = 100
+
 
 def _comparable(kind: T.DataType) -> str:
     """The type as which values are compared: whole numbers of any width are alike, and so are fractions."""
@@ -90,10 +96,43 @@ def smallest_determinants(dependent: int, n_columns: int, agreements: set[frozen
     return found
 
 
-def _constant(column: Column) -> Column:
-    """Whether all rows of a group have the same value; nulls are equal, and so are ``NaN``."""
-    digest = F.xxhash64(column)
-    return (F.min(digest) == F.max(digest)) & F.count(column).isin(F.lit(0), F.count(F.lit(1)))
+def _digest(columns: Iterable[int]) -> Column:
+    """A hash of the hashed columns ``h0``, ``h1`` and so on."""
+    return F.xxhash64(F.lit(0), *[F.col(f"h{i}") for i in sorted(columns)])
+
+
+def _agreements(hashed: DataFrame, taken: dict[frozenset[int], Column]) -> set[frozenset[int]]:
+    """In which columns the rows of a group agree, for the groups by each column set that don't agree in all.
+
+    Each column set comes with a condition for the rows to group. A second
+    hash, of the values themselves, parts groups whose first one is the same.
+    """
+    hashes = [c for c in hashed.columns if c.startswith("h")]
+    keys = []
+    for i, (s, rows) in enumerate(taken.items()):
+        values = [part for c in sorted(s) for part in (F.col(f"c{c}"), F.col(f"c{c}").isNull())]
+        group = F.struct(F.lit(i).alias("set"), _digest(s).alias("key"), F.xxhash64(F.lit(1), *values).alias("other_key"))
+        keys.append(F.when(rows, group))
+    groups = hashed.select(F.explode(F.array_compact(F.array(*keys))).alias("group"), *hashes).groupBy("group")
+    constant = F.array(*[F.min(h) == F.max(h) for h in hashes])
+    patterns = groups.agg(constant.alias("constant")).where(F.exists("constant", lambda c: ~c)).select("constant").distinct()
+    return {frozenset(i for i, same in enumerate(row.constant) if same) for row in patterns.collect()}
+
+
+def _contradictions(hashed: DataFrame, tried: dict[frozenset[int], set[int]]) -> dict[frozenset[int], list[int]]:
+    """For column sets that don't decide all of their dependent columns, the keys of up to ``SHOWN_GROUPS`` groups that show it.
+
+    Only two hashes of each row are shuffled for a column set. Each set reads
+    the table by itself, so that a task combines the rows of one set at a time.
+    """
+    sets = list(tried)
+    rows = [hashed.select(F.lit(i).alias("set"), _digest(s).alias("key"), _digest(tried[s]).alias("value")) for i, s in enumerate(sets)]
+    groups = reduce(DataFrame.union, rows).groupBy("set", "key").agg(F.min("value").alias("least"), F.max("value").alias("most"))
+    shown = groups.where("least != most").groupBy("set", F.pmod("key", F.lit(SHOWN_GROUPS))).agg(F.min("key").alias("key"))
+    found: dict[frozenset[int], list[int]] = {}
+    for row in shown.collect():
+        found.setdefault(sets[row.set], []).append(row.key)
+    return found
 
 
 def determinants(df: DataFrame) -> list[tuple[tuple[str, ...], str]]:
@@ -104,21 +143,40 @@ def determinants(df: DataFrame) -> list[tuple[tuple[str, ...], str]]:
     others aren't, so the constant ones don't decide the others. Only these
     distinct column sets reach the driver. They rule out sets of any size, and
     what they leave is tried next, until nothing new is ruled out.
+
+    In a large table some of the groups rule out most sets. The sets that these
+    leave are then tried on all rows, and count as determinants only if no
+    group contradicts them.
     """
     names = df.columns
     plain = df.toDF(*[f"c{i}" for i in range(len(names))])
+    hashed = plain.select("*", *[F.xxhash64(c).alias(f"h{c[1:]}") for c in plain.columns])
+    hashed = hashed.withColumn("row", _digest(range(len(names))))
+    parts = max(1, df.count() // FIRST_ROWS)
     agreements: set[frozenset[int]] = set()
-    tried: set[frozenset[int]] = set()
+    begun: set[frozenset[int]] = set()
+    certain: set[tuple[frozenset[int], int]] = set()
     while True:
         found = {d: smallest_determinants(d, len(names), agreements) for d in range(len(names))}
-        untried = set().union(*found.values()) - tried
+        untried: dict[frozenset[int], set[int]] = {}
+        for d, sets in found.items():
+            for s in sets:
+                if (s, d) not in certain:
+                    untried.setdefault(s, set()).add(d)
         if not untried:
             break
-        tried |= untried
-        constant = F.array(*[_constant(F.col(c)) for c in plain.columns])
-        groups = plain.groupingSets([[F.col(f"c{i}") for i in sorted(s)] for s in untried], *plain.columns)
-        patterns = groups.agg(constant.alias("constant")).where(F.exists("constant", lambda c: ~c)).distinct()
-        agreements |= {frozenset(i for i, same in enumerate(row.constant) if same) for row in patterns.collect()}
+        if new := untried.keys() - begun:
+            # whole groups show what many small groups contradict, and single rows what a few large ones do
+            agreements |= _agreements(hashed, {s: (_digest(s) % parts == 0) | (F.col("row") % parts == 0) for s in new})
+            begun |= new
+            if parts == 1:
+                certain |= {(s, d) for s in new for d in range(len(names))}
+            continue
+        if shown := _contradictions(hashed, untried):
+            agreements |= _agreements(hashed, {s: _digest(s).isin(keys) for s, keys in shown.items()})
+        for s, dependents in untried.items():
+            if not any(s <= agreement and dependents - agreement for agreement in agreements):
+                certain |= {(s, d) for d in dependents}
     return [(tuple(names[i] for i in sorted(s)), names[d]) for d, sets in found.items() for s in sets]
 
 

@@ -55,6 +55,29 @@ def test_determinants_equal_a_trial_of_every_column_set(spark, exports):
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
 
 
+def test_determinants_that_a_few_rows_dont_settle(spark, exports, monkeypatch):
+    monkeypatch.setattr(dependencies, "FIRST_ROWS", 40)
+    monkeypatch.setattr(dependencies, "SHOWN_GROUPS", 2)
+    test_determinants_equal_a_trial_of_every_column_set(spark, exports)
+
+
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(False)
+    return sum(executors.apply(i).totalShuffleWrite() for i in range(executors.size()))
+
+
+def test_determinants_of_a_large_table_shuffle_little(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "FIRST_ROWS", 500, raising=False)
+    texts = [f"sha2(concat({i}, id), 512) AS text{i}" for i in range(4)]
+    table = spark.range(20_000).selectExpr("id", *texts, "id % 9973 % 7 AS few")
+    before = shuffled_bytes(spark)
+    assert len(dependencies.determinants(table)) == 5 * 5
+    # each of the five keys needs two hashes a row
+    assert shuffled_bytes(spark) - before < 5 * 20_000 * 50
+
+
 def test_determinants_of_nulls_nans_and_constants(spark):
     nan = float("nan")
     rows = [(1, None, nan, "x"), (1, None, nan, "x"), (2, None, 0.0, "x"), (3, 5, -0.0, "x"), (4, 5, None, "x")]
