@@ -15,15 +15,28 @@ from types import ModuleType
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers before it forgets those that it hasn't met since the last such time.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 #: Longer words are too rare to remember.
 LONGEST_WORD = 40
 #: Marks that may end a word and never are one unit with its letters.
 MARKS = ".,;:!?)]}#$%&*|\""
+#: Letters up to this one have a single lower-case form and no other spelling.
+LAST_LATIN_1 = "\xff"
+#: The letters that stand for bytes in the vocabulary of a byte-level model, where these aren't the bytes' own characters.
+BYTE_LETTERS = {byte: 0x100 + k for k, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 #: Shows whether a tokenizer treats words as this module does.
 PROBE = "The QUICK, brown fox's 12 dogs (and) cats; it ISN'T \"über\" Straße!\nA  new line.\tÉND #1 a&b "
 
 
+def _lowered(text: str) -> str:
+    """The text in lower case, so that more of its words are equal; as it is if it has letters beyond Latin-1."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
+
+
 class WordIds(dict):
     """The ids of words as little-endian unsigned 32-bit integers; a word not yet met is encoded when asked for."""
 
@@ -37,8 +50,11 @@ class WordIds(dict):
             ids = self.earlier[word]
         elif letters is not word and letters.isalpha():
             ids = self[letters] + self[word[len(letters) :]]
-        elif word.isascii() and word.isalpha():  # only its case is changed before it meets the model
-            ids = array("I", [token.id for token in self.model.tokenize(word.lower())]).tobytes()
+        elif word.isalpha() and max(word) <= LAST_LATIN_1:  # only its case is changed before its bytes meet the model
+            units = word.lower()
+            if not units.isascii():
+                units = units.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = array("I", [token.id for token in self.model.tokenize(units)]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONGEST_WORD:
@@ -79,7 +95,7 @@ class WordTokenizer:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = WordIds(self.tokenizer, dict(self.known))
         ids_of = self.known.__getitem__
-        return [b"".join(map(ids_of, (t or "").replace("\n", " ").split(" "))) + self.closing for t in texts]
+        return [b"".join(map(ids_of, _lowered(t or "").replace("\n", " ").split(" "))) + self.closing for t in texts]
 
 
 def tokenizer_definition(path: str | None = None) -> str:

@@ -27,6 +27,21 @@ def test_ids_equal_encoding_whole_texts(tokenizer):
     assert WordTokenizer(tokenizer, 1).encode(ODD_TEXTS) == [plain_ids(tokenizer, t) for t in ODD_TEXTS]
 
 
+def test_words_in_any_case_are_remembered_once(tokenizer):
+    encoder = WordTokenizer(tokenizer, 1)
+    before = set(encoder.known)
+    texts = ["Ein Wörterbuch", "EIN WÖRTERBUCH ein wörterbuch"]
+    assert encoder.encode(texts) == [plain_ids(tokenizer, t) for t in texts]
+    assert set(encoder.known) - before == {"ein", "wörterbuch"}
+
+
+def test_every_latin_letter_has_the_ids_of_whole_texts(tokenizer):
+    texts = [f"{chr(k)}x X{chr(k)}{chr(k)} {chr(k)} {end}" for k in range(1, 0x250) for end in ("", "ΣΑΣ")]
+    assert WordTokenizer(tokenizer, 1).encode(texts) == [
+        np.array([*found.ids, 1], "<u4").tobytes() for found in Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)
+    ]
+
+
 def test_other_tokenizers_encode_whole_texts(tokenizer):
     assert WordTokenizer(tokenizer, 1).by_word
     cased = json.dumps(json.loads(tokenizer) | {"normalizer": None})
