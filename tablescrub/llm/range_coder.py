@@ -4,13 +4,14 @@ An id is predicted three ways: as the one that last followed the two ids
 before it, as the one that last followed the id before it, and by how frequent
 it is in the whole segment. The first two get a part of the code range each,
 the third shares out the rest. How large these parts are depends on whether
-both agree and on how many of the last predictions were right; counters adapt
-them with every id. The range coder then stores where in the range the id lies,
-so likely ids take few bits.
-
-A segment stores its frequencies once. Every block starts from these and can be
-read alone. All blocks take their steps together: step t handles the t-th id of
-every block in a few numpy operations.
+both agree and on how many of the last predictions were right: for each such
+case the segment's own share of right predictions is taken. The range coder
+then stores where in the range the id lies, so likely ids take few bits.
+
+A segment stores its frequencies and shares once. Every block starts from these
+and can be read alone. All blocks take their steps together: step t handles the
+t-th id of every block in a few numpy operations. A writer knows all ids ahead,
+so it does what it can for a group of steps at once.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ LARGEST_ID = (1 << 24) - 1
 KNOWN_IDS, RARE_BITS = 1 << 16, 24
 #: Slots for predictions after one and after two ids.
 SLOTS = 128
-#: Right predictions in a row that the counters tell apart.
+#: Right predictions in a row that are told apart.
 LONGEST_RUN = 3
+#: Cases with shares of their own: each run of right predictions, with both predictions alike or not.
+CASES = 2 * (LONGEST_RUN + 1)
 FIRST_WORDS = 3
-#: Marks a step in which a block put out no word.
-NO_WORD = 1 << 20
+#: Steps that a writer prepares at once; their arrays fit the processor's cache.
+GROUP = 16
 
 
 class Frequencies:
@@ -66,75 +69,91 @@ class Frequencies:
         return cls(widths)
 
 
-class Model:
-    """What ``n`` blocks have learned from their ids so far."""
+class Shares:
+    """The parts of the range for the id predicted by two ids, by one, and for the rest, in each case."""
 
-    def __init__(self, n: int):
-        self.block = np.arange(n)
-        self.after = [np.full(n * SLOTS, -1, np.int32) for _ in range(2)]  # one id before, two ids before
-        self.slots = [self.block, self.block]  # blocks lie side by side in each slot
-        start = np.array([[1, 8, 16, 32], [2, 4, 4, 2]]).repeat(2, axis=1) << 10
-        self.shares = [np.repeat(row, n) for row in start]  # of 2**16, for each run of right predictions, agreeing or not
-        self.run, self.last, self.step = np.zeros(n, np.int64), np.zeros(n, np.int64), 0
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The ids predicted by two ids and by one, and where the first one's part and both parts of the range end."""
-        one, two = (table.take(slot) for table, slot in zip(self.after, self.slots))
-        apart = one != two
-        self.state = (self.run * 2 + apart) * len(self.block) + self.block
-        self.old = [share.take(self.state) for share in self.shares]
-        end = (self.old[0] * 15 >> 8) + 1
-        return two, one, end, end + ((self.old[1] * 15 >> 8) + 1) * apart
-
-    def learn(self, ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
-        """Take in the ids that came; ``first`` and ``second`` say where these were the predicted ones."""
-        self.step += 1
-        if self.step % 2:  # every other id is enough to go by
-            for share, old, hit in zip(self.shares, self.old, (first, second)):
-                share[self.state] = old + (((hit << 16) - old) >> 4)
-        small = ids.astype(np.int32)
-        for table, slot in zip(self.after, self.slots):
-            table[slot] = small
-        self.run = np.minimum(self.run + 1, LONGEST_RUN) * first
-        mixed, n = ids * 40503, len(self.block)
-        self.slots = [((x >> 5) & SLOTS - 1) * n + self.block for x in (mixed, mixed + self.last)]
-        self.last = mixed * 7
+    def __init__(self, predicted: np.ndarray):
+        first, second = predicted.astype(np.int64)
+        self.predicted, self.left = predicted, (1 << PART_BITS) - first - second
+        self.first, self.both = first << ID_BITS, first + second << ID_BITS
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> Shares:
+        """From how often neither, the first and the second prediction was right in each case."""
+        right = counts[1:]
+        return cls((right * ((1 << PART_BITS) - 3) // np.maximum(1, counts.sum(axis=0)) + (right > 0)).astype("<u2"))
+
+    def packed(self) -> bytes:
+        return self.predicted.tobytes()
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> Shares:
+        return cls(np.frombuffer(data, "<u2").reshape(2, CASES))
+
+
+def slots(ids: np.ndarray, before: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``blocks``, given by their first slots, keep what followed ``ids``, and what followed these after ``before``."""
+    mixed = ids * 40503
+    return (mixed >> 5 & SLOTS - 1) + blocks, (mixed + before * 283521 >> 5 & SLOTS - 1) + blocks
+
+
+def next_run(run: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.minimum(run + np.uint8(1), np.uint8(LONGEST_RUN)) * right
+
+
+def cases(rows: np.ndarray) -> np.ndarray:
+    """The case of each id, plus CASES if the first prediction was right, or twice that if only the second was.
+
+    ``rows`` has the ids of a step in each row, after two rows of zeros.
+    """
+    steps, n = len(rows) - 2, rows.shape[1]
+    found, run, blocks = np.empty((steps, n), np.uint8), np.zeros(n, np.uint8), np.arange(n) * SLOTS
+    after_one, after_two = (np.full(n * SLOTS, -1, np.int32) for _ in range(2))
+    for at in range(0, steps, GROUP):
+        now = rows[at + 2 : at + 2 + GROUP].astype(np.int32)
+        one, two, runs = np.empty_like(now), np.empty_like(now), np.empty(now.shape, np.uint8)
+        by_one, by_two = slots(rows[at + 1 : at + 1 + len(now)], rows[at : at + len(now)], blocks)
+        for k, ids in enumerate(now):
+            after_one.take(by_one[k], out=one[k], mode="clip")
+            after_two.take(by_two[k], out=two[k], mode="clip")
+            after_one[by_one[k]] = ids
+            after_two[by_two[k]] = ids
+        first = two == now
+        for k, right in enumerate(first):
+            runs[k] = run
+            run = next_run(run, right)
+        second = (one == now) & ~first
+        found[at : at + GROUP] = runs * np.uint8(2) + (one != two) + first * np.uint8(CASES) + second * np.uint8(2 * CASES)
+    return found
 
 
 class Writer:
     """The range coder's state for ``n`` blocks, which put out a word of 16 bits whenever their range gets small."""
 
-    def __init__(self, n: int, steps: int):
+    def __init__(self, n: int):
         self.low, self.range = np.zeros(n, np.int64), np.full(n, 1 << 48, np.int64)
-        self.words = np.zeros((steps * 2 + FIRST_WORDS, n), np.uint32)
-        self.puts = 0
+        self.words: list[np.ndarray] = []
+        self.blocks: list[np.ndarray] = []  # that put out these words
 
     def put(self, start: np.ndarray, width: np.ndarray | int, bits: np.ndarray | int) -> None:
         """Narrow the range to ``width`` parts from ``start`` on, of 2 to the power ``bits`` parts."""
         part = self.range >> bits
         self.low += part * start
         self.range = part * width
-        self.shift()
-        if (self.range < 1 << 32).any():
-            self.shift()
-
-    def shift(self) -> None:
-        small = self.range < 1 << 32
-        shift = small * 16
-        if self.puts == len(self.words):
-            self.words = np.concatenate([self.words, np.zeros_like(self.words)])
-        self.words[self.puts] = (self.low >> 32) + NO_WORD - shift * (NO_WORD // 16)  # a carry is the 17th bit
-        self.puts += 1
-        self.low = (self.low & ~(small * (-1 << 32))) << shift
-        self.range <<= shift
+        small = (self.range < 1 << 32).nonzero()[0]
+        while len(small):
+            low, left = self.low.take(small), self.range.take(small) << 16
+            self.words.append((low >> 32).astype(np.uint32))  # a carry is the 17th bit
+            self.blocks.append(small.astype(np.uint32))
+            self.low[small], self.range[small] = (low & 0xFFFFFFFF) << 16, left
+            small = small[left < 1 << 32]
 
     def finish(self) -> list[bytes]:
-        words = [self.words[: self.puts]]
-        for shift, mask in ((32, 0x1FFFF), (16, 0xFFFF), (0, 0xFFFF)):
-            words.append(((self.low >> shift) & mask).astype(np.uint32)[None])
-        words = np.ascontiguousarray(np.concatenate(words).T)
-        filled = words < NO_WORD
-        words, ends = words[filled], np.cumsum(filled.sum(axis=1))
+        n = len(self.low)
+        last = [(self.low >> shift) & mask for shift, mask in ((32, 0x1FFFF), (16, 0xFFFF), (0, 0xFFFF))]
+        blocks = np.concatenate([*self.blocks, *[np.arange(n)] * len(last)]).astype(np.min_scalar_type(n))
+        words = np.concatenate([*self.words, *last]).astype(np.uint32)[blocks.argsort(kind="stable")]
+        ends = np.cumsum(np.bincount(blocks, minlength=n))
         while (carry := words >> 16).any():
             words &= 0xFFFF
             words[:-1] += carry[1:]  # a block's first word has none
@@ -156,34 +175,26 @@ class Reader:
     def place(self, bits: np.ndarray | int) -> np.ndarray:
         """In which of 2 to the power ``bits`` parts of the range the code lies."""
         self.part = self.range >> bits
-        return np.minimum((self.ahead / self.part).astype(np.int64), (1 << bits) - 1)
+        return (self.ahead / self.part).astype(np.int64)
 
     def take(self, start: np.ndarray, width: np.ndarray | int) -> None:
         self.ahead -= self.part * start
         self.range = self.part * width
-        self.shift()
-        if (self.range < 1 << 32).any():
-            self.shift()
-
-    def shift(self) -> None:
-        small = self.range < 1 << 32
-        shift = small * 16
-        self.ahead = (self.ahead << shift) + self.words.take(self.next, mode="clip") * small
-        self.next += small
-        self.range <<= shift
-
-
-def set_predicted(
-    start: np.ndarray, width: np.ndarray, end: np.ndarray, both: np.ndarray, first: np.ndarray, second: np.ndarray
-) -> None:
-    """Put the parts of the range for the blocks ``first`` and ``second``, whose ids were predicted by two ids or one."""
-    start[first], width[first] = 0, end[first] << ID_BITS
-    start[second], width[second] = end[second] << ID_BITS, (both[second] - end[second]) << ID_BITS
+        small = (self.range < 1 << 32).nonzero()[0]
+        while len(small):
+            at, left = self.next.take(small), self.range.take(small) << 16
+            ahead = (self.ahead.take(small) << 16) + self.words.take(at, mode="clip")
+            self.ahead[small] = ahead & (1 << 48) - 1  # changes damaged blocks only, which then come to an end too
+            self.next[small], self.range[small] = at + 1, left
+            small = small[left < 1 << 32]
 
 
 @dataclass
 class Coded:
-    """Ids in blocks of ``block_ids`` (the last may have fewer), with a CRC-32 of each block's ids."""
+    """Ids in blocks of ``block_ids`` (the last may have fewer), with a CRC-32 of each block's ids.
+
+    ``frequencies`` are those of right predictions, then those of the ids.
+    """
 
     n_ids: int
     block_ids: int
@@ -203,22 +214,25 @@ def encode(ids: np.ndarray, side_by_side: int = 2048) -> Coded:
     known = Frequencies.of(ids)
     table = np.full(n * steps, ids[-1], np.int64)
     table[: len(ids)] = ids
-    rows = np.ascontiguousarray(table.reshape(n, steps).T)
-    places = np.where(known.widths[rows] > 0, rows, known.rare) if (known.widths[ids] == 0).any() else rows
-    model, out = Model(n), Writer(n, steps)
-    for now, place in zip(rows, places):
-        two, one, end, both = model.predict()
-        first = two == now
-        second = (one == now) & ~first
-        left = (1 << PART_BITS) - both
-        start, width = (both << ID_BITS) + known.starts.take(place) * left, known.widths.take(place) * left
-        set_predicted(start, width, end, both, first.nonzero()[0], second.nonzero()[0])
-        out.put(start, width, PART_BITS + ID_BITS)
-        if places is not rows and (rare := (place == known.rare) & ~first & ~second).any():
-            out.put(now * rare, 1, RARE_BITS * rare)
-        model.learn(now, first, second)
+    rows = np.concatenate([np.zeros((2, n), np.int64), table.reshape(n, steps).T])
+    found, out = cases(rows), Writer(n)
+    shares = Shares.of(np.bincount(found.ravel(), minlength=3 * CASES).reshape(3, CASES))
+    none = np.zeros(CASES, np.int64)
+    # an id lies at starts + its own start * scales, and is widths + its own width * scales wide
+    starts = np.concatenate([shares.both, none, shares.first])
+    widths = np.concatenate([none, shares.first, shares.both - shares.first])
+    scales, any_rare = np.concatenate([shares.left, none, none]), (known.widths[ids] == 0).any()
+    for at in range(0, steps, GROUP):
+        now, case = rows[at + 2 : at + 2 + GROUP], found[at : at + GROUP].astype(np.int64)
+        place, scale = np.where(known.widths[now] > 0, now, known.rare) if any_rare else now, scales.take(case)
+        start = starts.take(case) + known.starts.take(place) * scale
+        width = widths.take(case) + known.widths.take(place) * scale
+        for k in range(len(now)):
+            out.put(start[k], width[k], PART_BITS + ID_BITS)
+            if any_rare and (rare := (place[k] == known.rare) & (case[k] < CASES)).any():
+                out.put(now[k] * rare, 1, RARE_BITS * rare)
     checksums = [zlib.crc32(ids[k : k + steps].astype("<u4").tobytes()) for k in range(0, len(ids), steps)]
-    return Coded(len(ids), steps, known.packed(), checksums, out.finish())
+    return Coded(len(ids), steps, shares.packed() + known.packed(), checksums, out.finish())
 
 
 def decode(coded: Coded) -> np.ndarray:
@@ -226,29 +240,34 @@ def decode(coded: Coded) -> np.ndarray:
     n = len(coded.blocks)
     if not n:
         return np.zeros(0, np.uint32)
-    known = Frequencies.unpacked(coded.frequencies)
+    shares = Shares.unpacked(coded.frequencies[: 4 * CASES])
+    known = Frequencies.unpacked(coded.frequencies[4 * CASES :])
     id_at = np.repeat(np.arange(len(known.widths), dtype=np.int32), known.widths)
-    table = np.zeros((coded.block_ids, n), np.uint32)
-    model, data = Model(n), Reader(coded.blocks)
+    table, data, blocks = np.zeros((coded.block_ids, n), np.uint32), Reader(coded.blocks), np.arange(n) * SLOTS
+    after_one, after_two = (np.full(n * SLOTS, -1, np.int32) for _ in range(2))
+    now, run = np.zeros(n, np.int64), np.zeros(n, np.uint8)
+    by_one, by_two = slots(now, now, blocks)
     for step in range(coded.block_ids):
-        two, one, end, both = model.predict()
+        one, two, before = after_one.take(by_one), after_two.take(by_two), now
+        case = (run * np.uint8(2) + (one != two)).astype(np.int64)
+        end, both, left = shares.first.take(case), shares.both.take(case), shares.left.take(case)
         at = data.place(PART_BITS + ID_BITS)
-        boths = both << ID_BITS
-        first, predicted = at < end << ID_BITS, at < boths
-        second = predicted & ~first
-        left = (1 << PART_BITS) - both
-        now = id_at.take(((at - boths) / left).astype(np.int64), mode="clip").astype(np.int64)
-        start, width = boths + known.starts.take(now) * left, known.widths.take(now) * left
-        by_two, by_one = first.nonzero()[0], second.nonzero()[0]
-        set_predicted(start, width, end, both, by_two, by_one)
+        first, predicted = at < end, at < both
+        now = id_at.take(((at - both) / left).astype(np.int64), mode="clip").astype(np.int64)
+        start, width = both + known.starts.take(now) * left, known.widths.take(now) * left
+        by_first, by_second = first.nonzero()[0], (predicted > first).nonzero()[0]
+        start[by_first], width[by_first] = 0, end[by_first]
+        start[by_second], width[by_second] = end[by_second], both[by_second] - end[by_second]
         data.take(start, width)
-        if (rare := (now == known.rare) & ~predicted).any():
+        if (rare := (now == known.rare) > predicted).any():
             digits = data.place(RARE_BITS * rare)
-            data.take(digits, 1)
+            data.take(digits * rare, 1)
             np.copyto(now, digits, where=rare)
-        now[by_one], now[by_two] = one[by_one], two[by_two]
+        now[by_first], now[by_second] = two[by_first], one[by_second]
         table[step] = now
-        model.learn(now, first, second)
+        after_one[by_one] = after_two[by_two] = now.astype(np.int32)
+        by_one, by_two = slots(now, before, blocks)
+        run = next_run(run, first)
     ids = np.ascontiguousarray(table.T).ravel()[: coded.n_ids]
     for k, checksum in enumerate(coded.checksums):
         if zlib.crc32(ids[k * coded.block_ids : (k + 1) * coded.block_ids].astype("<u4").tobytes()) != checksum:

@@ -20,21 +20,26 @@ REMEMBERED_WORDS = 500_000
 LONGEST_WORD = 40
 #: Marks that may end a word and never are one unit with its letters.
 MARKS = ".,;:!?)]}#$%&*|\""
-#: Letters up to this one have a single lower-case form and no other spelling.
-LAST_LATIN_1 = "\xff"
-#: The letters that stand for bytes in the vocabulary of a byte-level model, where these aren't the bytes' own characters.
-BYTE_LETTERS = {byte: 0x100 + k for k, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+#: The characters that stand for bytes in the vocabulary of a byte-level model: their own, or else the next from U+0100 on.
+OTHER_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = [chr(0x100 + OTHER_BYTES.index(byte) if byte in OTHER_BYTES else byte) for byte in range(256)]
+#: How such a vocabulary spells each Latin-1 letter. These have a single lower-case form and no other spelling.
+SPELLINGS = ["".join(BYTE_LETTERS[byte] for byte in chr(k).lower().encode()) for k in range(256)]
 #: Shows whether a tokenizer treats words as this module does.
 PROBE = "The QUICK, brown fox's 12 dogs (and) cats; it ISN'T \"über\" Straße!\nA  new line.\tÉND #1 a&b "
 
 
-def _lowered(text: str) -> str:
-    """The text in lower case, so that more of its words are equal; as it is if it has letters beyond Latin-1."""
+def _is_latin(text: str) -> bool:
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
-        return text
-    return text.lower()
+        return False
+    return True
+
+
+def _lowered(text: str) -> str:
+    """The text in lower case, so that more of its words are equal; as it is if it has letters beyond Latin-1."""
+    return text.lower() if _is_latin(text) else text
 
 
 class WordIds(dict):
@@ -42,19 +47,16 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, earlier: dict[str, bytes]):
         super().__init__({"": b""})
-        self.tokenizer, self.model, self.earlier = tokenizer, tokenizer.model, earlier
+        self.tokenizer, self.tokenize, self.earlier = tokenizer, tokenizer.model.tokenize, earlier
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(MARKS)
         if word in self.earlier:
             ids = self.earlier[word]
-        elif letters is not word and letters.isalpha():
+        elif word.isalpha() and (word.isascii() or _is_latin(word)):  # only its case is changed before its bytes meet the model
+            units = word.lower() if word.isascii() else word.translate(SPELLINGS)
+            ids = array("I", [token.id for token in self.tokenize(units)]).tobytes()
+        elif (letters := word.rstrip(MARKS)) is not word and letters.isalpha():
             ids = self[letters] + self[word[len(letters) :]]
-        elif word.isalpha() and max(word) <= LAST_LATIN_1:  # only its case is changed before its bytes meet the model
-            units = word.lower()
-            if not units.isascii():
-                units = units.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = array("I", [token.id for token in self.model.tokenize(units)]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONGEST_WORD:

@@ -67,6 +67,21 @@ def test_repetitive_ids_take_little_space_and_damage_is_noticed():
         decode(coded)
 
 
+def test_blocks_need_not_learn_how_often_predictions_are_right():
+    coded = encode(np.arange(64 * 256) % 3, side_by_side=64)
+    assert len(coded.blocks) == 64 and sum(map(len, coded.blocks)) <= 64 * 8
+
+
+@pytest.mark.filterwarnings("error")
+def test_any_damage_is_noticed():
+    ids, random = np.random.default_rng(4).zipf(1.3, 9000) % 49408, np.random.default_rng(5)
+    for _ in range(20):
+        coded = encode(ids, side_by_side=8)
+        coded.blocks[3] = random.bytes(len(coded.blocks[3]))  # made up in place of the block
+        with pytest.raises(ValueError, match="block 3 of token ids is damaged"):
+            decode(coded)
+
+
 def test_coded_ids_are_smaller_than_zlib_makes_them(tokenizer):
     texts = [prose(k % 900, 200) for k in range(1000)]
     ids = b"".join(WordTokenizer(tokenizer, 1).encode(texts))
